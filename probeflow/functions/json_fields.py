@@ -202,8 +202,8 @@ def child_exprs(parent: Column, seg: str, alias: str) -> list[Column]:
         idx = int(seg)
         arr_var = F.from_json(parent, T.ArrayType(T.VariantType()))
         arr_raw = F.from_json(parent, T.ArrayType(T.StringType()))
-        raw = F.coalesce(raw, arr_raw.getItem(idx))
-        var = F.coalesce(var, arr_var.getItem(idx))
+        raw = F.coalesce(raw, F.get(arr_raw, idx))
+        var = F.coalesce(var, F.get(arr_var, idx))
     return [raw.alias(f"{alias}_raw"), var.alias(f"{alias}_var")]
 
 
@@ -237,6 +237,43 @@ def with_pointer_field(df: DataFrame, keep: list[str], pointer: str, payload: st
     )
 
 
+def with_pointer_texts(df: DataFrame, keep: list[str], pointers: list[str], payload: str = "payload") -> DataFrame:
+    """Add ``valid_json`` and ``pointer_text_<i>`` for each of ``pointers``.
+
+    One parse of the record serves every pointer: its top level is read
+    once for all first segments, and each pointer then descends through the
+    (smaller) texts of its own path.
+    """
+    segs = [pointer_segments(p) for p in pointers]
+    firsts = sorted({s[0] for s in segs if s}) or ["eventRecordHeader"]
+    singles = sorted({s[0] for s in segs if len(s) == 1})
+    cols = [*keep, F.col(payload), top_level(F.col(payload), firsts)]
+    if singles:
+        cols.append(F.from_json(F.col(payload), struct_of(singles, T.VariantType())).alias("_top_v"))
+    cur = df.select(*cols)
+    carried = ["_top_v"] if singles else []
+    cur = cur.select(*keep, validity(F.col(payload), F.col("_top")).alias("_valid"), "_top", *carried)
+    fields: list[JsonField] = []
+    names: list[str] = []
+    for i, path in enumerate(segs):
+        if not path:
+            fields.append(JsonField(F.lit(""), F.parse_json(F.lit("{}"))))
+            continue
+        if len(path) == 1:
+            fields.append(JsonField(F.col("_top").getField(path[0]), F.col("_top_v").getField(path[0])))
+            continue
+        parent = f"_q{i}_0_raw"
+        cur = cur.select("*", F.col("_top").getField(path[0]).alias(parent))
+        for j, seg in enumerate(path[1:], start=1):
+            cur = cur.select("*", *child_exprs(F.col(parent), seg, f"_q{i}_{j}"))
+            parent = f"_q{i}_{j}_raw"
+        last = len(path) - 1
+        fields.append(JsonField(F.col(f"_q{i}_{last}_raw"), F.col(f"_q{i}_{last}_var")))
+        names.append(f"_q{i}")
+    texts = [F.when(F.col("_valid"), f.text_or_empty).alias(f"pointer_text_{i}") for i, f in enumerate(fields)]
+    return materialize(cur, keep, [F.col("_valid").alias("valid_json"), *texts])
+
+
 def compact_json(payload: Column) -> Column:
     """The record re-serialised without white space outside strings.
 

@@ -40,6 +40,14 @@ def contains_any(text: Column, values: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [text.contains(F.lit(v)) for v in distinct])
 
 
+def filter_matches(records: DataFrame, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:
+    """Envelope and ``pointer_text`` of the distinct messages the filter keeps (payload left out)."""
+    keep = ["topic_partition", "msg_offset", "msg_key", "msg_ts"]
+    flagged = with_pointer_field(records, keep + ["payload"], pointer).select(*keep, "valid_json", "pointer_text")
+    kept = flagged.filter(F.col("valid_json") & contains_any(F.col("pointer_text"), list(values or [])))
+    return kept.drop("valid_json").dropDuplicates(["topic_partition", "msg_offset"])
+
+
 def filter_records(records: DataFrame, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:
     """Messages whose text at ``pointer`` contains any of ``values``, as compact JSON.
 

@@ -9,7 +9,7 @@ whether masked output still leaks a subscriber number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probeflow.functions.json_fields import compact_json
@@ -75,13 +75,11 @@ def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         F.octet_length("payload").alias("n_bytes"), F.sha2(F.col("payload"), 256).alias("digest"),
     )
     r = distinct_messages(r)
-    groups = r.groupBy("topic_partition", "msg_ts", "msg_key", "n_bytes", "digest").agg(
-        F.min("msg_offset").alias("original_offset")
+    copies = Window.partitionBy("topic_partition", "msg_ts", "msg_key", "n_bytes", "digest")
+    r = r.withColumn("original_offset", F.min("msg_offset").over(copies))
+    return r.filter(F.col("msg_offset") > F.col("original_offset")).select(
+        "topic_partition", "msg_offset", "original_offset"
     )
-    copies = r.join(groups, ["topic_partition", "msg_ts", "n_bytes", "digest"]).filter(
-        r["msg_key"].eqNullSafe(groups["msg_key"]) & (F.col("msg_offset") > F.col("original_offset"))
-    )
-    return copies.select("topic_partition", "msg_offset", "original_offset")
 
 
 def quarantine_flags(decoded: DataFrame) -> DataFrame:

@@ -37,10 +37,15 @@ def decoded_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_messages(decode_messages(tables.signal_records(spark, folder)))
 
 
+def hourly_outcome_counters_from(records: DataFrame) -> DataFrame:
+    """Outcome counters per event type and hour over the good messages of ``records``."""
+    good = distinct_messages(decode_messages(records)).filter(~bad_for_counters())
+    return agg.outcome_counters(good, HOUR)
+
+
 def hourly_outcome_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome counters per event type and hour over all good messages."""
-    good = decoded_distinct(spark, folder).filter(~bad_for_counters())
-    return agg.outcome_counters(good, HOUR)
+    return hourly_outcome_counters_from(tables.signal_records(spark, folder))
 
 
 def hourly_error_code_histogram(spark: SparkSession, folder: str) -> DataFrame:

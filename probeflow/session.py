@@ -61,13 +61,12 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming checkpoints write below it, so on a
     cluster it must be a shared file system that every executor can reach.
+    When it is unset, a folder below ``spark.sql.warehouse.dir`` is used.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)"
-        )
+        # the warehouse folder is the session's other shared location
+        folder = spark.conf.get("spark.sql.warehouse.dir") + "/probeflow-work"
     return folder.rstrip("/")
