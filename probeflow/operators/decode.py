@@ -202,3 +202,45 @@ def bad_reason_for_anonymization() -> Column:
         .when(F.col("served_user_type") != "string", F.lit("served_user_not_string"))
         .when(bad_for_anonymization(), F.lit("served_user_too_short"))
     )
+
+
+# Reference SQL (DuckDB): a CTE named decoded_messages with the decoded fields of
+# each distinct message (``*_json_type`` is NULL when the field is missing).
+# DuckDB reads the first of duplicated JSON keys where the jobs read the last,
+# so it agrees with the jobs on records without duplicated keys.
+DECODED_MESSAGES_CTE = """
+decoded_messages AS (
+  SELECT topic_partition, msg_offset, msg_ts, valid_json,
+    json_type(jp, '$.eventRecordHeader.EventId') AS event_id_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.EventId') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.EventId') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.EventId') AS VARCHAR) END AS event_id_text,
+    json_type(jp, '$.eventRecordHeader.Result') AS result_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.Result') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.Result') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.Result') AS VARCHAR) END AS result_text,
+    json_type(jp, '$.eventRecordHeader.StartTime') AS start_time_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.StartTime') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.StartTime') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.StartTime') AS VARCHAR) END AS start_time_text,
+    json_type(jp, '$.eventRecordHeader.EndTime') AS end_time_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.EndTime') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.EndTime') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.EndTime') AS VARCHAR) END AS end_time_text,
+    json_type(jp, '$.eventRecordHeader.Cause') AS cause_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.Cause') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.Cause') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.Cause') AS VARCHAR) END AS cause_text,
+    json_type(jp, '$.eventRecordHeader.Cause.ErrorCode') AS error_code_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.Cause.ErrorCode') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.Cause.ErrorCode') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.Cause.ErrorCode') AS VARCHAR) END AS error_code_text,
+    json_type(jp, '$.eventRecordHeader.Cause.SubCause') AS sub_cause_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.Cause.SubCause') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.Cause.SubCause') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.Cause.SubCause') AS VARCHAR) END AS sub_cause_text,
+    json_type(jp, '$.eventRecordHeader.Cause.SubCause.SubProtocol') AS sub_protocol_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.Cause.SubCause.SubProtocol') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.Cause.SubCause.SubProtocol') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.Cause.SubCause.SubProtocol') AS VARCHAR) END AS sub_protocol_text,
+    json_type(jp, '$.eventRecordHeader.Cause.SubCause.SubError') AS sub_error_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.Cause.SubCause.SubError') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.Cause.SubCause.SubError') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.Cause.SubCause.SubError') AS VARCHAR) END AS sub_error_text,
+    json_type(jp, '$.eventRecordHeader.KeyIds.ServedUser') AS served_user_json_type,
+    CASE json_type(jp, '$.eventRecordHeader.KeyIds.ServedUser') WHEN 'VARCHAR' THEN json_extract_string(jp, '$.eventRecordHeader.KeyIds.ServedUser') WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(json_extract(jp, '$.eventRecordHeader.KeyIds.ServedUser') AS VARCHAR) END AS served_user_text,
+    CASE WHEN json_type(jp, '$.eventRecordHeader.StartTime') IS NULL THEN NULL WHEN json_type(jp, '$.eventRecordHeader.StartTime') IN ('NULL', 'OBJECT', 'ARRAY') THEN 0 WHEN json_type(jp, '$.eventRecordHeader.StartTime') = 'BOOLEAN' THEN CASE WHEN json_extract_string(jp, '$.eventRecordHeader.StartTime') = 'true' THEN 1 ELSE 0 END ELSE coalesce(TRY_CAST(trim(json_extract_string(jp, '$.eventRecordHeader.StartTime')) AS BIGINT), TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(jp, '$.eventRecordHeader.StartTime')) AS DOUBLE)) AS BIGINT), 0) END AS start_time_long,
+    CASE WHEN json_type(jp, '$.eventRecordHeader.EndTime') IS NULL THEN NULL WHEN json_type(jp, '$.eventRecordHeader.EndTime') IN ('NULL', 'OBJECT', 'ARRAY') THEN 0 WHEN json_type(jp, '$.eventRecordHeader.EndTime') = 'BOOLEAN' THEN CASE WHEN json_extract_string(jp, '$.eventRecordHeader.EndTime') = 'true' THEN 1 ELSE 0 END ELSE coalesce(TRY_CAST(trim(json_extract_string(jp, '$.eventRecordHeader.EndTime')) AS BIGINT), TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(jp, '$.eventRecordHeader.EndTime')) AS DOUBLE)) AS BIGINT), 0) END AS end_time_long,
+    CASE WHEN json_type(jp, '$.eventRecordHeader.Cause.ErrorCode') IS NULL THEN NULL WHEN json_type(jp, '$.eventRecordHeader.Cause.ErrorCode') IN ('NULL', 'OBJECT', 'ARRAY') THEN 0 WHEN json_type(jp, '$.eventRecordHeader.Cause.ErrorCode') = 'BOOLEAN' THEN CASE WHEN json_extract_string(jp, '$.eventRecordHeader.Cause.ErrorCode') = 'true' THEN 1 ELSE 0 END ELSE coalesce(TRY_CAST(trim(json_extract_string(jp, '$.eventRecordHeader.Cause.ErrorCode')) AS BIGINT), TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(jp, '$.eventRecordHeader.Cause.ErrorCode')) AS DOUBLE)) AS BIGINT), 0) END AS error_code_long
+  FROM (
+    SELECT *, CASE WHEN valid_json THEN payload END AS jp
+    FROM (
+      SELECT DISTINCT ON (topic_partition, msg_offset) *,
+             coalesce(payload <> '' AND json_valid(payload), false) AS valid_json
+      FROM signal_records
+    )
+  )
+)
+"""

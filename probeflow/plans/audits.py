@@ -255,3 +255,26 @@ def filtered_outcome_counters(
     decoded = filter_flag_on_decoded(records, pointer, values)
     good = distinct_messages(decoded).filter(F.col("_keep") & ~bad_for_counters())
     return agg.outcome_counters(good, "1 hour", with_end=False)
+
+
+# Reference SQL (DuckDB, tables as views) for the audits whose result plain SQL states.
+
+DUPLICATE_MESSAGE_REPORT_SQL = """
+SELECT topic_partition, msg_offset, CAST(count(*) AS BIGINT) AS row_count
+FROM signal_records
+GROUP BY topic_partition, msg_offset
+HAVING count(*) > 1
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic_partition, msg_offset) *
+  FROM signal_records
+  WHERE payload IS NOT NULL AND payload <> ''
+), c AS (
+  SELECT topic_partition, msg_offset,
+         min(msg_offset) OVER (PARTITION BY topic_partition, msg_ts, msg_key, payload) AS original_offset
+  FROM m
+)
+SELECT topic_partition, msg_offset, original_offset FROM c WHERE msg_offset > original_offset
+"""

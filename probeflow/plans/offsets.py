@@ -117,3 +117,44 @@ def process_and_commit(pending: DataFrame, output_dir: str, commits_dir: str, gr
     pending.write.mode("append").parquet(output_dir)
     written = pending.sparkSession.read.parquet(output_dir)
     commit_positions(written.join(pending.select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"], "left_semi"), group).write.mode("append").parquet(commits_dir)
+
+
+# Reference SQL (DuckDB, tables as views) for the offset queries.
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (
+  SELECT *, max(next_offset) OVER (
+    PARTITION BY consumer_group, topic_partition ORDER BY committed_at, commit_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max_offset
+  FROM committed_offsets
+)
+SELECT commit_id, consumer_group, topic_partition, next_offset, previous_max_offset,
+       previous_max_offset - next_offset AS reread_messages
+FROM c WHERE next_offset < previous_max_offset
+"""
+
+PARTITION_LAG_AT_COMMIT_SQL = """
+WITH l AS (
+  SELECT * FROM committed_offsets
+  QUALIFY row_number() OVER (PARTITION BY consumer_group, topic_partition ORDER BY committed_at DESC, commit_id DESC) = 1
+), m AS (
+  SELECT DISTINCT topic_partition, msg_offset FROM signal_records
+)
+SELECT l.consumer_group, l.topic_partition, l.next_offset, l.committed_at,
+       CAST(count(m.msg_offset) AS BIGINT) AS lag_messages
+FROM l LEFT JOIN m ON m.topic_partition = l.topic_partition AND m.msg_offset >= l.next_offset
+GROUP BY l.consumer_group, l.topic_partition, l.next_offset, l.committed_at
+"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = """
+WITH l AS (
+  SELECT topic_partition, next_offset FROM committed_offsets
+  WHERE consumer_group = 'sigproc-filter-lab'
+  QUALIFY row_number() OVER (PARTITION BY topic_partition ORDER BY committed_at DESC, commit_id DESC) = 1
+), m AS (
+  SELECT DISTINCT ON (topic_partition, msg_offset) * FROM signal_records
+)
+SELECT m.topic_partition, m.msg_offset, m.msg_key, m.msg_ts, m.payload
+FROM m LEFT JOIN l USING (topic_partition)
+WHERE l.next_offset IS NULL OR m.msg_offset >= l.next_offset
+"""

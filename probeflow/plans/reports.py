@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from probeflow.functions.json_fields import DIGITS_TEXT
 from probeflow.operators import aggregates as agg
 from probeflow.operators.decode import (
+    DECODED_MESSAGES_CTE,
     bad_for_anonymization,
     bad_for_counters,
     bad_for_duration,
@@ -209,3 +210,62 @@ def approx_heavy_subscribers(spark: SparkSession, folder: str, share: float = 0.
     counts = subscriber_messages(spark, folder).groupBy("subscriber").agg(F.count(F.lit(1)).alias("estimated_count"))
     total = counts.select(F.sum("estimated_count")).scalar()
     return counts.filter(F.col("estimated_count") >= F.lit(share) * total).select("subscriber", "estimated_count")
+
+
+# Reference SQL (DuckDB, tables as views) for the hourly reports.
+
+HOURLY_OUTCOME_COUNTERS_SQL = (
+    "WITH " + DECODED_MESSAGES_CTE.strip() + ",\n" + """good AS (
+  SELECT *, coalesce(result_text = '1', false) AS failed FROM decoded_messages
+  WHERE valid_json AND event_id_json_type IS NOT NULL AND result_json_type IS NOT NULL
+), counted AS (
+  SELECT * FROM good
+  WHERE NOT (failed AND (
+        coalesce(cause_json_type, '') <> 'OBJECT' OR error_code_json_type IS NULL
+        OR (sub_cause_json_type IS NOT NULL AND sub_protocol_json_type IS NULL)
+        OR (coalesce(sub_protocol_text = 'Diameter', false) AND sub_error_json_type IS NULL)))
+)
+SELECT event_id_text AS event_type, time_bucket(INTERVAL 1 HOUR, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+  time_bucket(INTERVAL 1 HOUR, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 1 HOUR AS window_end,
+  CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS failed_result,
+  CAST(count(*) FILTER (WHERE NOT failed) AS BIGINT) AS successful_result,
+  CAST(count(*) FILTER (WHERE failed AND starts_with(error_code_text, '4')) AS BIGINT) AS err_starts_4,
+  CAST(count(*) FILTER (WHERE failed AND starts_with(error_code_text, '5')) AS BIGINT) AS err_starts_5,
+  CAST(count(*) FILTER (WHERE failed AND starts_with(error_code_text, '6')) AS BIGINT) AS err_starts_6,
+  CAST(count(*) FILTER (WHERE failed AND sub_cause_json_type IS NOT NULL) AS BIGINT) AS has_sub_cause,
+  CAST(count(*) FILTER (WHERE failed AND sub_cause_json_type IS NOT NULL AND sub_protocol_text = 'DNS') AS BIGINT) AS protocol_dns,
+  CAST(count(*) FILTER (WHERE failed AND sub_cause_json_type IS NOT NULL AND sub_protocol_text = 'Diameter') AS BIGINT) AS protocol_diameter,
+  CAST(count(*) FILTER (WHERE failed AND sub_cause_json_type IS NOT NULL AND sub_protocol_text = 'Diameter' AND starts_with(sub_error_text, '3')) AS BIGINT) AS protocol_diameter_err_starts_3,
+  CAST(count(*) FILTER (WHERE failed AND sub_cause_json_type IS NOT NULL AND sub_protocol_text = 'Diameter' AND starts_with(sub_error_text, '4')) AS BIGINT) AS protocol_diameter_err_starts_4,
+  CAST(count(*) FILTER (WHERE failed AND sub_cause_json_type IS NOT NULL AND sub_protocol_text = 'Diameter' AND starts_with(sub_error_text, '5')) AS BIGINT) AS protocol_diameter_err_starts_5
+FROM counted GROUP BY 1, 2
+"""
+)
+
+HOURLY_MEAN_DURATION_SQL = (
+    "WITH " + DECODED_MESSAGES_CTE.strip() + """
+SELECT event_id_text AS event_type, time_bucket(INTERVAL 1 HOUR, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+  time_bucket(INTERVAL 1 HOUR, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 1 HOUR AS window_end,
+  CAST(count(*) AS BIGINT) AS event_count,
+  CAST(sum(end_time_long - start_time_long) AS BIGINT) AS duration_sum,
+  sum(end_time_long - start_time_long) / count(*) AS mean_duration
+FROM decoded_messages
+WHERE valid_json AND event_id_json_type IS NOT NULL AND start_time_json_type IS NOT NULL AND end_time_json_type IS NOT NULL
+GROUP BY 1, 2
+"""
+)
+
+HOURLY_ERROR_CODE_HISTOGRAM_SQL = (
+    "WITH " + DECODED_MESSAGES_CTE.strip() + """,
+good AS (
+  SELECT event_id_text AS event_type, time_bucket(INTERVAL 1 HOUR, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         CASE WHEN cause_json_type = 'OBJECT' AND error_code_json_type IS NOT NULL THEN error_code_long END AS code
+  FROM decoded_messages WHERE valid_json AND event_id_json_type IS NOT NULL
+), per_code AS (
+  SELECT event_type, window_start, code, count(*) AS n FROM good GROUP BY ALL
+)
+SELECT event_type, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+  CAST(coalesce(map_from_entries(list(struct_pack(k := code, v := n) ORDER BY code) FILTER (WHERE code IS NOT NULL)), MAP {}) AS MAP(BIGINT, BIGINT)) AS histogram
+FROM per_code GROUP BY event_type, window_start
+"""
+)

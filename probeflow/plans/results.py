@@ -248,3 +248,30 @@ def read_counters_table(spark: SparkSession, table_dir: str) -> DataFrame | None
     if latest < 0:
         return None
     return spark.read.parquet(f"{table_dir.rstrip('/')}/v={latest}")
+
+
+# Reference SQL (DuckDB, tables as views) for compaction and republication.
+
+COMPACT_WINDOW_RESULTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, topic_partition, msg_offset) * FROM result_messages
+), r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY topic, msg_key ORDER BY msg_ts DESC, topic_partition DESC, msg_offset DESC) AS rn
+  FROM m
+)
+SELECT topic, msg_key, topic_partition, msg_offset, msg_ts, payload
+FROM r WHERE rn = 1 AND payload IS NOT NULL
+"""
+
+REPUBLISHED_WINDOW_RESULTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, topic_partition, msg_offset) * FROM result_messages
+)
+SELECT topic, msg_key, CAST(count(*) AS BIGINT) AS message_count,
+       CAST(count(DISTINCT payload) + max(CASE WHEN payload IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_payloads,
+       min(msg_ts) AS first_ts, max(msg_ts) AS last_ts
+FROM m
+GROUP BY topic, msg_key
+HAVING count(*) >= 2
+"""
