@@ -16,8 +16,9 @@ partition into one task, so offsets are cut into fixed-width buckets:
    buckets, the clock carried in from all earlier buckets;
 3. the clock is the greater of the two.
 
-The distinct-message shuffle is already partitioned by (partition, bucket), so
-step 1 needs no further exchange.
+Steps 1 and 2 both read the distinct good messages, so those (small, decoded)
+rows are written once to the shared work folder instead of parsing the topic
+twice.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probeflow.operators.messages import DEFAULT_OFFSET_BUCKET, distinct_messages_by_bucket
+from probeflow.operators.messages import DEFAULT_OFFSET_BUCKET, offset_bucket
+from probeflow.sources.shared import stage_table
 
 
 def window_end_of(ts: Column, size_seconds: int = 1) -> Column:
@@ -80,8 +82,8 @@ def mark_late(
     ``decoded`` holds decoded messages (copies allowed); ``good`` selects the
     messages the job accepts. Only good messages move the clock.
     """
-    distinct = distinct_messages_by_bucket(decoded, bucket_width).filter(good)
-    clocked = with_clock(distinct, list(clock_keys))
+    distinct = decoded.distinct().filter(good).withColumn("offset_bucket", offset_bucket(bucket_width))
+    clocked = with_clock(stage_table(distinct, "late-rule"), list(clock_keys))
     end = window_end_of(F.col("msg_ts"), window_seconds)
     return clocked.withColumn("window_end", end).withColumn(
         "is_late", F.coalesce(F.col("clock_ts") >= F.col("window_end"), F.lit(False))

@@ -23,23 +23,11 @@ def offset_bucket(width: int = DEFAULT_OFFSET_BUCKET, offset: str = "msg_offset"
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic_partition, msg_offset).
+    """One row per (topic_partition, msg_offset) of decoded rows.
 
     Apply it to decoded (small) rows: the shuffle then moves a few dozen bytes
-    per message instead of the raw payload. Copies are identical, so which one
-    survives does not matter; map-side partial aggregation drops copies that
-    sit in the same input split before the shuffle.
+    per message instead of the raw payload. Copies of a message are identical
+    rows, so a plain ``distinct`` (a hash aggregate on the whole row,
+    pre-aggregated map-side) removes them.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
-
-
-def distinct_messages_by_bucket(df: DataFrame, width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    """Distinct messages, hash-partitioned by (topic_partition, offset bucket).
-
-    Later per-partition ordered work (the late rule) is keyed by a superset of
-    (topic_partition, bucket), so it reuses this one shuffle.
-    """
-    with_bucket = df.withColumn("offset_bucket", offset_bucket(width))
-    return with_bucket.repartition("topic_partition", "offset_bucket").dropDuplicates(
-        ["topic_partition", "offset_bucket", "msg_offset"]
-    )
+    return df.distinct()

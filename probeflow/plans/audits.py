@@ -28,11 +28,12 @@ from probeflow.operators.messages import (
     DEFAULT_OFFSET_BUCKET,
     MESSAGE_KEY,
     distinct_messages,
-    distinct_messages_by_bucket,
+    offset_bucket,
 )
 from probeflow.operators.records import filter_flag_on_decoded, mask, with_masking_token
 from probeflow.plans.reports import decoded_distinct
 from probeflow.sources import tables
+from probeflow.sources.shared import stage_table
 
 
 def decode_signal_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,10 +160,11 @@ def late_drop_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def open_windows_at_end(spark: SparkSession, folder: str) -> DataFrame:
     """One-second windows still open at the end of the data (ending after the last timestamp)."""
     good = decoded_distinct(spark, folder).filter(~bad_for_histogram())
-    end_of_data = good.select(F.max("msg_ts")).scalar()
     grouped = good.groupBy("event_type", agg.tumbling("msg_ts", "1 second").alias("w")).agg(
-        F.count(F.lit(1)).alias("message_count")
+        F.count(F.lit(1)).alias("message_count"), F.max("msg_ts").alias("last_ts")
     )
+    # the end of data comes from the (small) grouped rows, so the topic is read once
+    end_of_data = grouped.select(F.max("last_ts")).scalar()
     return grouped.filter(F.col("w.end") > end_of_data).select(
         "event_type", F.col("w.start").alias("window_start"), "message_count"
     )
@@ -171,7 +173,8 @@ def open_windows_at_end(spark: SparkSession, folder: str) -> DataFrame:
 def partition_minute_health(spark: SparkSession, folder: str, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
     """Per partition and minute of arrival: messages, unusable payloads and messages behind the clock."""
     decoded = decode_messages(tables.signal_records(spark, folder))
-    msgs = distinct_messages_by_bucket(decoded.select(*MESSAGE_KEY, "msg_ts", "valid_json"), bucket_width)
+    msgs = decoded.select(*MESSAGE_KEY, "msg_ts", "valid_json").distinct()
+    msgs = stage_table(msgs.withColumn("offset_bucket", offset_bucket(bucket_width)), "partition-health")
     clocked = with_clock(msgs, ["topic_partition"])
     behind = F.coalesce(clocked["clock_ts"] >= window_end_of(F.col("msg_ts"), 1), F.lit(False))
     grouped = clocked.groupBy("topic_partition", agg.tumbling("msg_ts", "1 minute").alias("w")).agg(

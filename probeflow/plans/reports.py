@@ -86,29 +86,30 @@ def daily_event_type_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     has_both = present("start_time_type") & present("end_time_type")
     duration = F.when(has_both, F.col("end_time") - F.col("start_time"))
-    totals = d.groupBy("event_type", "event_date").agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.count_if(is_failed()).alias("failed_count"),
-        F.avg(duration).alias("mean_duration"),
+    code = F.when(has_code(), F.col("error_code_long"))
+    # one pass: counts per (event type, day, code), then per (event type, day)
+    per_code = d.groupBy("event_type", "event_date", code.alias("code")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_failed()).alias("failed"),
+        F.sum(duration).alias("duration_sum"),
+        F.count(duration).alias("duration_n"),
     )
-    codes = (
-        d.filter(has_code())
-        .groupBy("event_type", "event_date", "error_code_long")
-        .agg(F.count(F.lit(1)).alias("n"))
+    # most frequent code, ties to the smaller code: the max of (count, -code)
+    best = F.max(F.when(F.col("code").isNotNull(), F.struct(F.col("n"), (-F.col("code")).alias("neg_code"))))
+    out = per_code.groupBy("event_type", "event_date").agg(
+        F.sum("n").alias("message_count"),
+        F.sum("failed").alias("failed_count"),
+        (F.sum("duration_sum") / F.sum("duration_n")).alias("mean_duration"),
+        best.alias("best"),
     )
-    # most frequent code, ties to the smaller code: max of (n, -code)
-    top = codes.groupBy("event_type", "event_date").agg(
-        F.max(F.struct(F.col("n"), (-F.col("error_code_long")).alias("neg_code"))).alias("best")
-    ).select("event_type", "event_date", (-F.col("best.neg_code")).alias("top_error_code"))
-    out = totals.join(top, ["event_type", "event_date"], "left")
     return out.select(
         "event_type",
         "event_date",
-        "message_count",
-        "failed_count",
+        F.col("message_count").cast("bigint"),
+        F.col("failed_count").cast("bigint"),
         (F.col("failed_count") / F.col("message_count")).alias("failed_share"),
-        "mean_duration",
-        "top_error_code",
+        F.col("mean_duration").cast("double"),
+        (-F.col("best.neg_code")).alias("top_error_code"),
     )
 
 

@@ -17,6 +17,12 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Scans parse every record, so they are CPU-bound: a lower open cost lets
+# Spark cut small inputs into one split per core instead of a few large ones.
+SCAN_CONF = {
+    "spark.sql.files.openCostInBytes": str(1 << 20),
+}
+
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -44,7 +50,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     conf = dict(REQUIRED_CONF)
+    conf.update(SCAN_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf["spark.sql.streaming.stateStore.providerClass"] = STATE_STORE_PROVIDER
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
