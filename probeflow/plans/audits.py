@@ -20,6 +20,10 @@ from probeflow.operators.decode import (
     bad_for_duration,
     bad_for_histogram,
     bad_json,
+    bad_reason_for_anonymization,
+    bad_reason_for_counters,
+    bad_reason_for_duration,
+    bad_reason_for_histogram,
     decode_messages,
     subscriber,
 )
@@ -260,6 +264,47 @@ def filtered_outcome_counters(
     return agg.outcome_counters(good, "1 hour", with_end=False)
 
 
+def quarantine_reason_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per job, first reason and hour of arrival, for a data-quality dashboard.
+
+    Jobs are named as in the settings (FILTER, ANONYMIZATION and the three
+    aggregations); each rejected message counts once per job that rejects it.
+    """
+    d = decoded_distinct(spark, folder)
+    reasons = F.array(
+        F.struct(F.lit("FILTER").alias("job"), F.when(bad_json(), F.lit("invalid_json")).alias("reason")),
+        F.struct(F.lit("ANONYMIZATION").alias("job"), bad_reason_for_anonymization().alias("reason")),
+        F.struct(F.lit("BASIC_BLOCK_AGGREGATION").alias("job"), bad_reason_for_counters().alias("reason")),
+        F.struct(F.lit("UNBIASED_BLOCK_AGGREGATION").alias("job"), bad_reason_for_histogram().alias("reason")),
+        F.struct(F.lit("AVERAGING_BLOCK_AGGREGATION").alias("job"), bad_reason_for_duration().alias("reason")),
+    )
+    rejected = d.select("msg_ts", F.inline(reasons)).filter(F.col("reason").isNotNull())
+    grouped = rejected.groupBy("job", "reason", agg.tumbling("msg_ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("message_count")
+    )
+    return grouped.select("job", "reason", F.col("w.start").alias("window_start"), "message_count")
+
+
+def lateness_profile(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per partition: late messages and how far behind the clock they arrive.
+
+    ``behind`` is clock_ts - window_end in milliseconds: a grace period of at
+    least that long would have kept the message. Percentiles are approximate
+    (bounded summaries per partition); the count and maximum are exact.
+    """
+    late = late_messages(spark, folder).filter(F.col("is_late"))
+    behind = (F.unix_millis("clock_ts") - F.unix_millis("window_end")).alias("behind_ms")
+    grouped = late.select("topic_partition", behind).groupBy("topic_partition").agg(
+        F.count(F.lit(1)).alias("late_count"),
+        F.percentile_approx("behind_ms", [0.5, 0.95], accuracy).alias("q"),
+        F.max("behind_ms").alias("max_behind_ms"),
+    )
+    return grouped.select(
+        "topic_partition", "late_count",
+        F.col("q")[0].alias("p50_behind_ms"), F.col("q")[1].alias("p95_behind_ms"), "max_behind_ms",
+    )
+
+
 # Reference SQL (DuckDB, tables as views) for the audits whose result plain SQL states.
 
 DUPLICATE_MESSAGE_REPORT_SQL = """
