@@ -40,9 +40,30 @@ def contains_any(text: Column, values: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [text.contains(F.lit(v)) for v in distinct])
 
 
+def raw_prefilter(payload: Column, values: list[str]) -> Column | None:
+    """A cheap test on the raw record that every match of ``values`` passes, or None.
+
+    When no value is empty or holds a quote, backslash, slash or control
+    character, a field whose text contains a value can only come from a
+    record that holds the value literally, or that uses a \\u escape (which
+    could spell any character). Records failing this test cannot match and
+    are dropped before any JSON parsing.
+    """
+    def plain(v: str) -> bool:
+        return v != "" and not any(c in v for c in '"\\/') and all(ord(c) >= 0x20 for c in v)
+
+    distinct = sorted(set(values))
+    if not distinct or not all(plain(v) for v in distinct):
+        return None
+    return reduce(lambda a, b: a | b, [payload.contains(F.lit(v)) for v in distinct] + [payload.contains(F.lit("\\u"))])
+
+
 def filter_matches(records: DataFrame, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:
     """Envelope and ``pointer_text`` of the distinct messages the filter keeps (payload left out)."""
     keep = ["topic_partition", "msg_offset", "msg_key", "msg_ts"]
+    pre = raw_prefilter(F.col("payload"), list(values or []))
+    if pre is not None:
+        records = records.filter(pre)
     flagged = with_pointer_field(records, keep + ["payload"], pointer).select(*keep, "valid_json", "pointer_text")
     kept = flagged.filter(F.col("valid_json") & contains_any(F.col("pointer_text"), list(values or [])))
     return kept.drop("valid_json").dropDuplicates(["topic_partition", "msg_offset"])
@@ -57,6 +78,9 @@ def filter_records(records: DataFrame, pointer: str = DEFAULT_FILTER_POINTER, va
     """
     values = list(values or [])
     keep = ["topic_partition", "msg_offset", "msg_key", "msg_ts", "payload"]
+    pre = raw_prefilter(F.col("payload"), values)
+    if pre is not None:
+        records = records.filter(pre)
     flagged = with_pointer_field(records, keep, pointer)
     kept = flagged.filter(F.col("valid_json") & contains_any(F.col("pointer_text"), values))
     out = kept.select(

@@ -63,6 +63,23 @@ def test_filter_pointer_array_index_and_escapes(spark):
     assert filter_records(df, "/a~1b/~0k/5/x", [""]).count() == 1
 
 
+def test_filter_finds_values_spelled_with_escapes(spark):
+    # made-up records: the subscriber number written with \\u escapes, and a value holding a slash
+    escaped = '{"eventRecordHeader":{"KeyIds":{"ServedUser":"<priv1>sip:\\u0033\\u00360000000042@x</priv1>"}}}'
+    slashed = '{"eventRecordHeader":{"KeyIds":{"ServedUser":"<priv1>sip:a\\/b@x</priv1>"}}}'
+    df = envelope(spark, [escaped, slashed])
+    assert [r["msg_offset"] for r in filter_records(df, "/eventRecordHeader/KeyIds/ServedUser", ["360000000042"]).collect()] == [0]
+    assert [r["msg_offset"] for r in filter_records(df, "/eventRecordHeader/KeyIds/ServedUser", ["a/b"]).collect()] == [1]
+
+
+def test_prefilter_only_for_plain_values(spark):
+    from probeflow.operators.records import raw_prefilter
+
+    assert raw_prefilter(F.col("payload"), ["360000000042"]) is not None
+    for values in ([], [""], ["a/b"], ['say "x"'], ["tab\there"]):
+        assert raw_prefilter(F.col("payload"), values) is None
+
+
 def test_filter_drops_bad_json_even_with_empty_value(spark):
     df = envelope(spark, [None, "", '{"eventRecordHeader": {', header(EventId=1)])
     out = filter_records(df, "/eventRecordHeader/EventId", [""])
