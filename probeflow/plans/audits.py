@@ -167,7 +167,9 @@ def open_windows_at_end(spark: SparkSession, folder: str) -> DataFrame:
     grouped = good.groupBy("event_type", agg.tumbling("msg_ts", "1 second").alias("w")).agg(
         F.count(F.lit(1)).alias("message_count"), F.max("msg_ts").alias("last_ts")
     )
-    # the end of data comes from the (small) grouped rows, so the topic is read once
+    # the end of data and the windows both come from the (small) grouped rows,
+    # written once so that the topic is read and parsed once
+    grouped = stage_table(grouped, "open-windows")
     end_of_data = grouped.select(F.max("last_ts")).scalar()
     return grouped.filter(F.col("w.end") > end_of_data).select(
         "event_type", F.col("w.start").alias("window_start"), "message_count"

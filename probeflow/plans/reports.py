@@ -28,6 +28,7 @@ from probeflow.operators.decode import (
 )
 from probeflow.operators.messages import distinct_messages
 from probeflow.sources import tables
+from probeflow.sources.shared import stage_table
 
 HOUR = "1 hour"
 MINUTE = "1 minute"
@@ -206,9 +207,11 @@ def approx_heavy_subscribers(spark: SparkSession, folder: str, share: float = 0.
 
     One pass of map-side combined counts per subscriber; the threshold comes
     from the total of the same counts, so nothing is collected to the driver.
-    Counts are exact, which is within any approximation bound.
+    The counts (one small row per subscriber) are written once so the topic
+    is parsed once. Counts are exact, which is within any approximation bound.
     """
     counts = subscriber_messages(spark, folder).groupBy("subscriber").agg(F.count(F.lit(1)).alias("estimated_count"))
+    counts = stage_table(counts, "subscriber-counts")
     total = counts.select(F.sum("estimated_count")).scalar()
     return counts.filter(F.col("estimated_count") >= F.lit(share) * total).select("subscriber", "estimated_count")
 
