@@ -8,6 +8,11 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from probeflow.operators import aggregates as agg
+from probeflow.operators.decode import bad_for_counters, bad_for_duration, bad_for_histogram, decode_messages
+from probeflow.operators.messages import distinct_messages
 from probeflow.plans import jobs
 from probeflow.sources import tables
 from probeflow.sources.tables import SIGNAL_RECORDS_SCHEMA
@@ -126,15 +131,32 @@ def test_filter_stream_matches_batch_job_across_restarts(spark, scratch, sf0001)
 
 def test_stream_over_whole_table_equals_batch_on_closed_windows(spark, sf001):
     """With every stored message in one increment nothing is late; open windows stay unpublished."""
-    from pyspark.sql import functions as F
-
-    from probeflow.operators import aggregates as agg
-    from probeflow.operators.decode import bad_for_counters, decode_messages
-    from probeflow.operators.messages import distinct_messages
-
     streamed = streams.outcome_counters_stream(spark, sf001)
     good = distinct_messages(decode_messages(tables.signal_records(spark, sf001))).filter(~bad_for_counters())
     end = good.select(F.max("msg_ts")).collect()[0][0]
     batch = agg.outcome_counters(good, "1 second").filter(F.col("window_end") <= F.lit(end))
     cols = streams.COUNTER_COLUMNS
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def _closed_batch(spark, folder, good, build):
+    decoded = distinct_messages(decode_messages(tables.signal_records(spark, folder))).filter(good)
+    end = decoded.select(F.max("msg_ts")).collect()[0][0]
+    return build(decoded).filter(F.col("window_end") <= F.lit(end))
+
+
+def test_histogram_stream_equals_batch_on_closed_windows(spark, sf001):
+    streamed = streams.error_code_histogram_stream(spark, sf001)
+    batch = _closed_batch(spark, sf001, ~bad_for_histogram(), lambda d: agg.error_code_histogram(d, "1 second"))
+
+    def rows(df):
+        return sorted((r["event_type"], r["window_start"], tuple(sorted(r["histogram"].items()))) for r in df.collect())
+
+    assert rows(streamed) == rows(batch)
+
+
+def test_mean_stream_equals_batch_on_closed_windows(spark, sf001):
+    streamed = streams.mean_duration_stream(spark, sf001)
+    batch = _closed_batch(spark, sf001, ~bad_for_duration(), lambda d: agg.duration_totals(d, "1 second"))
+    cols = ["event_type", "window_start", "event_count", "duration_sum", "mean_duration"]
+    assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
