@@ -4,19 +4,18 @@ A signalling record is schemaless JSON. The jobs read a handful of fields and
 must tell apart a missing field, an explicit ``null``, a string, a number, a
 boolean, an object and an array, because each job's rules depend on it.
 
-Every level of a JSON tree is read with two ``from_json`` calls over the text
-of that level:
-
-* string leaves give the text of each field as written (strings unescaped,
-  numbers with their digits, objects and arrays as compact JSON);
-* variant leaves give presence (SQL NULL means missing), explicit null and the
-  JSON type.
-
-Deeper levels parse the (small) text of their parent field, so a large record
-is scanned once and only the header subtree is parsed again. Each level is a
-separate projection of named columns, and :func:`materialize` ends the chain,
-so every parse runs once per row: a filter on decoded fields is not pushed
-below it, where it would parse the record again.
+A field is read twice from the (small) text of the object holding it:
+
+* with string leaves, giving the text of each field as written (strings
+  unescaped, numbers with their digits, objects and arrays as compact JSON);
+* as a variant, giving presence (SQL NULL means missing), explicit null and
+  the JSON type.
+
+A large record is scanned once, for its validity and the text of the subtree
+the job reads; only that subtree is parsed again. Each step is a separate
+projection of named columns, and :func:`materialize` ends the chain, so every
+parse runs once per row: a filter on decoded fields is not pushed below it,
+where it would parse the record again.
 """
 
 from __future__ import annotations
@@ -51,112 +50,65 @@ def materialize(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFram
     return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
 
 
-@dataclass(frozen=True)
-class JsonField:
-    """A JSON value found at some path: its raw text and its variant."""
+def json_type_of(raw: Column, variant: Column) -> Column:
+    """'missing', 'null', 'string', 'integer', 'decimal', 'boolean', 'object' or 'array'."""
+    schema = F.schema_of_variant(variant)
+    return (
+        F.when(variant.isNull(), F.lit("missing"))
+        .when(F.is_variant_null(variant), F.lit("null"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(raw.rlike(INTEGER_TEXT), F.lit("integer"))
+        .otherwise(F.lit("decimal"))
+    )
 
-    raw: Column
-    variant: Column
 
-    @property
-    def present(self) -> Column:
-        return self.variant.isNotNull()
+def text_by_type(raw: Column, json_type: Column) -> Column:
+    """Text of a value of known JSON type; NULL when missing.
 
-    @property
-    def _schema(self) -> Column:
-        return F.schema_of_variant(self.variant)
+    Strings as stored, numbers as written, booleans 'true'/'false', explicit
+    null 'null', objects and arrays the empty string.
+    """
+    return (
+        F.when(json_type == "missing", F.lit(None).cast("string"))
+        .when(json_type == "null", F.lit("null"))
+        .when(json_type.isin("object", "array"), F.lit(""))
+        .otherwise(raw)
+    )
 
-    @property
-    def json_type(self) -> Column:
-        """'missing', 'null', 'string', 'integer', 'decimal', 'boolean', 'object' or 'array'."""
-        schema = self._schema
-        return (
-            F.when(self.variant.isNull(), F.lit("missing"))
-            .when(F.is_variant_null(self.variant), F.lit("null"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(schema == "STRING", F.lit("string"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .when(self.raw.rlike(INTEGER_TEXT), F.lit("integer"))
-            .otherwise(F.lit("decimal"))
-        )
 
-    @property
-    def is_object(self) -> Column:
-        return F.coalesce(self._schema.startswith("OBJECT"), F.lit(False))
+def long_by_type(raw: Column, json_type: Column) -> Column:
+    """Integer value of a value of known JSON type; NULL when missing.
 
-    @property
-    def is_string(self) -> Column:
-        return F.coalesce(self._schema == "STRING", F.lit(False))
+    Numbers and numeric strings give their integer part, true gives 1, any
+    other text, explicit null, objects and arrays give 0.
+    """
+    numeric = F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
+    return (
+        F.when(json_type == "missing", F.lit(None).cast("bigint"))
+        .when(json_type.isin("null", "object", "array"), F.lit(0).cast("bigint"))
+        .when(json_type == "boolean", F.when(raw == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+        .otherwise(F.coalesce(numeric, F.lit(0).cast("bigint")))
+    )
 
-    @property
-    def text(self) -> Column:
-        """Text of the value; NULL when missing.
-
-        Strings as stored, numbers as written, booleans 'true'/'false',
-        explicit null 'null', objects and arrays the empty string.
-        """
-        schema = self._schema
-        return (
-            F.when(self.variant.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(self.variant), F.lit("null"))
-            .when(schema.startswith("OBJECT") | schema.startswith("ARRAY"), F.lit(""))
-            .otherwise(self.raw)
-        )
 
-    @property
-    def text_or_empty(self) -> Column:
-        """Like :attr:`text`, but a missing value reads as the empty string."""
-        return F.coalesce(self.text, F.lit(""))
+@dataclass(frozen=True)
+class JsonField:
+    """A JSON value found at some path: its raw text and its variant."""
+
+    raw: Column
+    variant: Column
 
     @property
-    def long(self) -> Column:
-        """Integer value; NULL when missing.
-
-        Numbers and numeric strings give their integer part, true gives 1,
-        any other text, explicit null, objects and arrays give 0.
-        """
-        schema = self._schema
-        numeric = F.coalesce(
-            self.raw.try_cast("bigint"),
-            self.raw.try_cast("double").try_cast("bigint"),
-        )
-        return (
-            F.when(self.variant.isNull(), F.lit(None).cast("bigint"))
-            .when(F.is_variant_null(self.variant), F.lit(0).cast("bigint"))
-            .when(schema.startswith("OBJECT") | schema.startswith("ARRAY"), F.lit(0).cast("bigint"))
-            .when(schema == "BOOLEAN", F.when(self.raw == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-            .otherwise(F.coalesce(numeric, F.lit(0).cast("bigint")))
-        )
-
-
-class Level:
-    """One parsed object level, held in two columns named ``<name>_s`` and ``<name>_v``."""
-
-    def __init__(self, name: str, names: list[str]):
-        self.name = name
-        self.names = list(names)
+    def json_type(self) -> Column:
+        return json_type_of(self.raw, self.variant)
 
     @property
-    def columns(self) -> list[str]:
-        return [f"{self.name}_s", f"{self.name}_v"]
-
-    def parse(self, text: Column) -> list[Column]:
-        """Expressions that parse ``text`` into this level's two columns."""
-        return [
-            F.from_json(text, struct_of(self.names, T.StringType())).alias(f"{self.name}_s"),
-            F.from_json(text, struct_of(self.names, T.VariantType())).alias(f"{self.name}_v"),
-        ]
-
-    def field(self, name: str) -> JsonField:
-        if name not in self.names:
-            raise KeyError(name)
-        return JsonField(F.col(f"{self.name}_s").getField(name), F.col(f"{self.name}_v").getField(name))
-
-    def object_text(self, name: str) -> Column:
-        """Text of field ``name`` when it is an object, else NULL (its fields read as missing)."""
-        f = self.field(name)
-        return F.when(f.is_object, f.raw)
+    def text_or_empty(self) -> Column:
+        """Text of the value (see :func:`text_by_type`); a missing value reads as ''."""
+        return F.coalesce(text_by_type(self.raw, self.json_type), F.lit(""))
 
 
 def top_level(payload: Column, names: list[str], alias: str = "_top") -> Column:

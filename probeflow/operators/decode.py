@@ -15,13 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probeflow.functions.json_fields import Level, materialize, top_level, validity
+from probeflow.functions.json_fields import json_type_of, long_by_type, materialize, text_by_type, top_level, validity
+from probeflow.session import apply_required_conf
 
 HEADER = "eventRecordHeader"
-HEADER_FIELDS = ["EventId", "Result", "StartTime", "EndTime", "Cause", "KeyIds"]
-CAUSE_FIELDS = ["ErrorCode", "SubCause"]
-SUB_CAUSE_FIELDS = ["SubProtocol", "SubError"]
-KEY_ID_FIELDS = ["ServedUser"]
 
 # Position of the subscriber number inside ServedUser, e.g. the 12 digits
 # after '<priv1>sip:' (1-based start, length), and the minimum length of a
@@ -49,64 +46,98 @@ DECODED_COLUMNS = [
 ]
 
 
+# Text schema of the header: every leaf read as its text; a nested object whose
+# value has another type reads as NULL without losing its siblings.
+HEADER_TEXT_SCHEMA = (
+    "EventId string, Result string, StartTime string, EndTime string, "
+    "Cause struct<ErrorCode string, SubCause struct<SubProtocol string, SubError string>>, "
+    "KeyIds struct<ServedUser string>"
+)
+
+# Decoded fields: (name, JSON path below the header).
+FIELDS = [
+    ("event_id", "EventId"),
+    ("result", "Result"),
+    ("start", "StartTime"),
+    ("end", "EndTime"),
+    ("cause", "Cause"),
+    ("code", "Cause.ErrorCode"),
+    ("sub", "Cause.SubCause"),
+    ("proto", "Cause.SubCause.SubProtocol"),
+    ("sub_error", "Cause.SubCause.SubError"),
+    ("user", "KeyIds.ServedUser"),
+]
+
+
+# Fields read as objects (their members are read, their text is not).
+OBJECT_PATHS = {"Cause", "Cause.SubCause"}
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset", "msg_ts")) -> DataFrame:
     """Decode the ``payload`` of each message into :data:`DECODED_COLUMNS`.
 
-    Keeps the envelope columns in ``keep``. The record is parsed once; the
-    header, Cause, SubCause and KeyIds levels are parsed from the small text
-    of their parent. The decoded row is small (a few short strings and
-    longs), so later shuffles move these rows, never the payloads.
+    Keeps the envelope columns in ``keep``. Three parses per message: the
+    record (validity and the header's text), then the small header text
+    twice, once for the text of every leaf and once as a variant that tells
+    missing, explicit null and the JSON type apart. The decoded row is small
+    (a few short strings and longs), so later shuffles move these rows, never
+    the payloads.
     """
+    apply_required_conf(messages.sparkSession)
     keep = list(keep)
-    header = Level("_h", HEADER_FIELDS)
-    cause = Level("_c", CAUSE_FIELDS)
-    sub_cause = Level("_sc", SUB_CAUSE_FIELDS)
-    key_ids = Level("_k", KEY_ID_FIELDS)
-
     payload = F.col("payload")
     df = messages.select(*keep, payload, top_level(payload, [HEADER]))
     df = df.select(*keep, validity(payload, F.col("_top")).alias("valid_json"), F.col("_top").getField(HEADER).alias("_hdr"))
-    df = df.select(*keep, "valid_json", *header.parse(F.when(F.col("valid_json"), F.col("_hdr"))))
-    df = df.select(
-        *keep, "valid_json", *header.columns,
-        *cause.parse(header.object_text("Cause")),
-        *key_ids.parse(header.object_text("KeyIds")),
-    )
-    df = df.select(
-        *keep, "valid_json", *header.columns, *cause.columns, *key_ids.columns,
-        *sub_cause.parse(cause.object_text("SubCause")),
-    )
+    hdr = F.when(F.col("valid_json"), F.col("_hdr"))
+    df = df.select(*keep, "valid_json", F.from_json(hdr, HEADER_TEXT_SCHEMA).alias("_hs"), F.try_parse_json(hdr).alias("_hv"))
+
+    def raw(path: str) -> Column:
+        if path in OBJECT_PATHS:
+            # only the JSON type of these is read
+            return F.lit(None).cast("string")
+        col = F.col("_hs")
+        for part in path.split("."):
+            col = col.getField(part)
+        return col
+
+    fields = []
+    for name, path in FIELDS:
+        fields += [raw(path).alias(f"_{name}_raw"), F.try_variant_get(F.col("_hv"), f"$.{path}", "variant").alias(f"_{name}_var")]
+    df = df.select(*keep, "valid_json", *fields)
+    typed = [json_type_of(F.col(f"_{n}_raw"), F.col(f"_{n}_var")).alias(f"_{n}_jt") for n, _ in FIELDS]
+    df = df.select(*keep, "valid_json", *[F.col(f"_{n}_raw") for n, _ in FIELDS], *typed)
+
+    def jt(n: str) -> Column:
+        return F.col(f"_{n}_jt")
+
+    def text(n: str) -> Column:
+        return text_by_type(F.col(f"_{n}_raw"), jt(n))
+
+    def long(n: str) -> Column:
+        return long_by_type(F.col(f"_{n}_raw"), jt(n))
 
-    event_id = header.field("EventId")
-    result = header.field("Result")
-    start = header.field("StartTime")
-    end = header.field("EndTime")
-    code = cause.field("ErrorCode")
-    proto = sub_cause.field("SubProtocol")
-    sub_err = sub_cause.field("SubError")
-    user = key_ids.field("ServedUser")
     return materialize(df, keep, [
         F.col("valid_json"),
-        event_id.json_type.alias("event_type_type"),
-        event_id.text.alias("event_type"),
-        result.json_type.alias("result_type"),
-        result.text.alias("result_text"),
-        start.json_type.alias("start_time_type"),
-        start.text.alias("start_time_text"),
-        start.long.alias("start_time"),
-        end.json_type.alias("end_time_type"),
-        end.long.alias("end_time"),
-        header.field("Cause").json_type.alias("cause_type"),
-        code.json_type.alias("error_code_type"),
-        code.text.alias("error_code_text"),
-        code.long.alias("error_code_long"),
-        cause.field("SubCause").json_type.alias("sub_cause_type"),
-        proto.json_type.alias("sub_protocol_type"),
-        proto.text.alias("sub_protocol"),
-        sub_err.json_type.alias("sub_error_type"),
-        sub_err.text.alias("sub_error"),
-        user.json_type.alias("served_user_type"),
-        user.text.alias("served_user"),
+        jt("event_id").alias("event_type_type"),
+        text("event_id").alias("event_type"),
+        jt("result").alias("result_type"),
+        text("result").alias("result_text"),
+        jt("start").alias("start_time_type"),
+        text("start").alias("start_time_text"),
+        long("start").alias("start_time"),
+        jt("end").alias("end_time_type"),
+        long("end").alias("end_time"),
+        jt("cause").alias("cause_type"),
+        jt("code").alias("error_code_type"),
+        text("code").alias("error_code_text"),
+        long("code").alias("error_code_long"),
+        jt("sub").alias("sub_cause_type"),
+        jt("proto").alias("sub_protocol_type"),
+        text("proto").alias("sub_protocol"),
+        jt("sub_error").alias("sub_error_type"),
+        text("sub_error").alias("sub_error"),
+        jt("user").alias("served_user_type"),
+        text("user").alias("served_user"),
     ])
 
 

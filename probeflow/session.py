@@ -8,10 +8,13 @@ from pyspark.sql import SparkSession
 # - UTC so that dates and hours derived from timestamps are the UTC ones;
 # - duplicate JSON keys accepted (the last occurrence wins, as in common JSON
 #   parsers) instead of turning a whole field into NULL;
+# - partial JSON results, so a field of an unexpected type reads as NULL
+#   without hiding its siblings;
 # - adaptive execution to coalesce small shuffles and split skewed ones.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
