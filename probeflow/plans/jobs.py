@@ -21,10 +21,15 @@ from probeflow.operators.decode import (
     bad_for_counters,
     bad_for_duration,
     bad_for_histogram,
+    bad_reason_for_anonymization,
+    bad_reason_for_counters,
+    bad_reason_for_duration,
+    bad_reason_for_histogram,
     decode_messages,
 )
 from probeflow.operators.lateness import mark_late
 from probeflow.operators.messages import DEFAULT_OFFSET_BUCKET
+from probeflow.operators.publish import counter_messages, histogram_messages, mean_messages
 from probeflow.operators.records import DEFAULT_FILTER_POINTER, anonymize_records, filter_records
 from probeflow.sources import tables
 
@@ -87,3 +92,58 @@ def filter_records_job(
 def anonymize_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable message with its own subscriber number masked everywhere."""
     return anonymize_records(tables.signal_records(spark, folder))
+
+
+def quarantined(records: DataFrame, job: str, pointer: str = DEFAULT_FILTER_POINTER) -> DataFrame:
+    """Distinct messages the job rejects, with the first reason and the raw payload."""
+    if job == "FILTER":
+        reason = F.when(~F.col("valid_json"), F.lit("invalid_json"))
+    elif job == "ANONYMIZATION":
+        reason = bad_reason_for_anonymization()
+    elif job == "BASIC_BLOCK_AGGREGATION":
+        reason = bad_reason_for_counters()
+    elif job == "UNBIASED_BLOCK_AGGREGATION":
+        reason = bad_reason_for_histogram()
+    elif job == "AVERAGING_BLOCK_AGGREGATION":
+        reason = bad_reason_for_duration()
+    else:
+        raise ValueError(f"unknown job {job!r}")
+    decoded = decode_messages(records, ("topic_partition", "msg_offset", "msg_key", "msg_ts", "payload"))
+    bad = decoded.select("topic_partition", "msg_offset", "msg_key", "msg_ts", "payload", reason.alias("reason"))
+    return bad.filter(F.col("reason").isNotNull()).dropDuplicates(["topic_partition", "msg_offset"])
+
+
+def output_messages(records: DataFrame, job: str, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:
+    """The job's output messages: key and value bytes as published to the output topic."""
+    if job == "FILTER":
+        out = filter_records(records, pointer, DEFAULT_FILTER_VALUES if values is None else values)
+        return out.select(F.encode("msg_key", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"))
+    if job == "ANONYMIZATION":
+        out = anonymize_records(records)
+        return out.select(F.encode("msg_key", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"))
+    if job == "BASIC_BLOCK_AGGREGATION":
+        return counter_messages(outcome_counters_from(records)).select("key", "value")
+    if job == "UNBIASED_BLOCK_AGGREGATION":
+        return histogram_messages(error_code_histogram_from(records)).select("key", "value")
+    if job == "AVERAGING_BLOCK_AGGREGATION":
+        return mean_messages(mean_duration_from(records)).select("key", "value")
+    raise ValueError(f"unknown job {job!r}")
+
+
+def run_batch_job(
+    spark: SparkSession,
+    folder: str,
+    job: str,
+    output_dir: str,
+    quarantine_dir: str,
+    pointer: str = DEFAULT_FILTER_POINTER,
+    values: list[str] | None = None,
+) -> None:
+    """Run one job over a stored topic: publish its messages and quarantine what it rejects.
+
+    Both folders are written whole (overwrite), so a rerun replaces the
+    previous result instead of adding to it.
+    """
+    records = tables.signal_records(spark, folder)
+    output_messages(records, job, pointer, values).write.mode("overwrite").parquet(output_dir)
+    quarantined(records, job, pointer).write.mode("overwrite").parquet(quarantine_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from probeflow.functions import encoding as enc
 from probeflow.operators.aggregates import COUNTER_NAMES
+from probeflow.operators.publish import counter_messages, histogram_messages, mean_messages
 from probeflow.plans import jobs
 from probeflow.sources import tables
 
@@ -24,36 +25,6 @@ MEAN_TOPIC = "probe-meandur"
 RESULT_KEY = ["topic", "topic_partition", "msg_offset"]
 
 
-def counter_messages(counters: DataFrame) -> DataFrame:
-    """Output-topic messages (key and value bytes) of outcome-counter rows."""
-    return counters.select(
-        "event_type",
-        "window_start",
-        enc.windowed_key(F.col("event_type"), F.col("window_start")).alias("key"),
-        F.encode(F.to_json(F.struct(*COUNTER_NAMES)), "UTF-8").alias("value"),
-    )
-
-
-def histogram_messages(histograms: DataFrame) -> DataFrame:
-    """Output-topic messages of histogram rows: JSON object code -> count, codes ascending."""
-    return histograms.select(
-        "event_type",
-        "window_start",
-        enc.windowed_key(F.col("event_type"), F.col("window_start")).alias("key"),
-        F.encode(F.to_json(F.col("histogram")), "UTF-8").alias("value"),
-    )
-
-
-def mean_messages(means: DataFrame) -> DataFrame:
-    """Output-topic messages of mean-duration rows: the mean as a 4-byte big-endian float."""
-    return means.select(
-        "event_type",
-        "window_start",
-        enc.windowed_key(F.col("event_type"), F.col("window_start")).alias("key"),
-        F.unhex(enc.float_hex(F.col("mean_duration"))).alias("value"),
-    )
-
-
 def publish_counter_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Counter-job results encoded as output messages (hex key, JSON value)."""
     m = counter_messages(jobs.outcome_counters_job(spark, folder))

@@ -54,3 +54,35 @@ def test_invalid_settings_stop_the_job(spark, sf0001):
     with pytest.raises(configured.InvalidSettings) as err:
         configured.configured_job(spark, sf0001, bad[0])
     assert err.value.setting == current[bad[0]]["reason"]
+
+
+@pytest.mark.parametrize("job", settings.OPERATION_TYPES)
+def test_batch_job_publishes_and_quarantines(spark, sf0001, scratch, job):
+    from tests import model
+
+    out, quarantine = f"{scratch}/out", f"{scratch}/quarantine"
+    jobs.run_batch_job(spark, sf0001, job, out, quarantine)
+    assert spark.read.parquet(out).columns == ["key", "value"]
+    q = {(r["topic_partition"], r["msg_offset"]): r["reason"] for r in spark.read.parquet(quarantine).collect()}
+    records = model.load_records(sf0001)
+    bad = {
+        "FILTER": lambda r: not r.valid,
+        "ANONYMIZATION": lambda r: r.token() is None,
+        "BASIC_BLOCK_AGGREGATION": lambda r: r.bad_counters(),
+        "UNBIASED_BLOCK_AGGREGATION": lambda r: r.bad_histogram(),
+        "AVERAGING_BLOCK_AGGREGATION": lambda r: r.bad_duration(),
+    }[job]
+    assert set(q) == {(r.tp, r.offset) for r in records if bad(r)}
+    assert all(q.values())
+    jobs.run_batch_job(spark, sf0001, job, out, quarantine)
+    assert spark.read.parquet(quarantine).count() == len(q)
+
+
+def test_write_quarantine_keeps_raw_payloads(spark, sf001, scratch):
+    from probeflow.plans import audits
+
+    out = f"{scratch}/q"
+    audits.write_quarantine(spark, sf001, out)
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == audits.quarantine_bad_records(spark, sf001).count()
+    assert any(r["payload"] is None or r["payload"] == "" for r in rows)
