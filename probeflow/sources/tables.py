@@ -37,9 +37,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read a table with its declared schema: columns by name, types as declared."""
     apply_required_conf(spark)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.parquet(table_path(folder, name)).select(*cols)
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def signal_records(spark: SparkSession, folder: str) -> DataFrame:
