@@ -159,7 +159,7 @@ def child_exprs(parent: Column, seg: str, alias: str) -> list[Column]:
     return [raw.alias(f"{alias}_raw"), var.alias(f"{alias}_var")]
 
 
-def with_pointer_field(df: DataFrame, keep: list[str], pointer: str, payload: str = "payload") -> DataFrame:
+def _pointer_field_by_text(df: DataFrame, keep: list[str], pointer: str, payload: str = "payload") -> DataFrame:
     """Add ``valid_json`` and ``pointer_text`` (text at ``pointer``, '' when missing).
 
     The record is parsed once; each deeper segment parses only the text of
@@ -189,7 +189,7 @@ def with_pointer_field(df: DataFrame, keep: list[str], pointer: str, payload: st
     )
 
 
-def with_pointer_texts(df: DataFrame, keep: list[str], pointers: list[str], payload: str = "payload") -> DataFrame:
+def _pointer_texts_by_text(df: DataFrame, keep: list[str], pointers: list[str], payload: str = "payload") -> DataFrame:
     """Add ``valid_json`` and ``pointer_text_<i>`` for each of ``pointers``.
 
     One parse of the record serves every pointer: its top level is read
@@ -226,6 +226,97 @@ def with_pointer_texts(df: DataFrame, keep: list[str], pointers: list[str], payl
     return materialize(cur, keep, [F.col("_valid").alias("valid_json"), *texts])
 
 
+_UNSAFE_SEGMENT = re.compile(r"['\\\]\[]")
+_INT_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Beyond this many numeric segments, decimals read through the variant text.
+_MAX_NUMERIC_SEGMENTS = 4
+
+
+def _paths_by_shape(segs: list[str], numeric: list[int]) -> list[tuple[tuple[bool, ...], str]]:
+    """JSONPath of the pointer for every choice of array index / object key at numeric segments."""
+    out = []
+    for mask in range(1 << len(numeric)):
+        shape = tuple(bool(mask >> j & 1) for j in range(len(numeric)))
+        path = "$"
+        for i, seg in enumerate(segs):
+            if i in numeric and shape[numeric.index(i)]:
+                path += f"[{seg}]"
+            else:
+                path += f"['{seg}']"
+        out.append((shape, path))
+    return out
+
+
+def with_pointer_texts(df: DataFrame, keep: list[str], pointers: list[str], payload: str = "payload") -> DataFrame:
+    """Add ``valid_json`` and ``pointer_text_<i>`` for each of ``pointers``.
+
+    The record is parsed once: its first-level members named by the pointers
+    become variants, and each pointer walks its variant (a numeric segment
+    is an array index or an object key, whichever the value holds). Strings,
+    booleans and integers come from the variant exactly; other numbers are
+    read as written from the record, only for those leaves.
+    """
+    segs = [pointer_segments(p) for p in pointers]
+    if any(_UNSAFE_SEGMENT.search(seg) for path in segs for seg in path):
+        return _pointer_texts_by_text(df, keep, pointers, payload)
+    firsts = sorted({s[0] for s in segs if s}) or ["eventRecordHeader"]
+    top = F.from_json(F.col(payload), struct_of(firsts, T.VariantType(), corrupt=True)).alias("_top")
+    cur = df.select(*keep, F.col(payload), top)
+    cur = cur.select(*keep, F.col(payload), validity(F.col(payload), F.col("_top")).alias("_valid"), "_top")
+    texts = []
+    for i, path in enumerate(segs):
+        if not path:
+            texts.append(F.lit(""))
+            continue
+        name = f"_q{i}"
+        cur = cur.select("*", F.col("_top").getField(path[0]).alias(name))
+        numeric = []
+        for j, seg in enumerate(path[1:], start=1):
+            by_key = F.try_variant_get(F.col(name), f"$['{seg}']", "variant")
+            if _SEGMENT_INDEX.match(seg):
+                is_array = F.coalesce(F.schema_of_variant(F.col(name)).startswith("ARRAY"), F.lit(False))
+                by_index = F.try_variant_get(F.col(name), f"$[{int(seg)}]", "variant")
+                cur = cur.select("*", is_array.alias(f"{name}_a{j}"))
+                cur = cur.withColumn(name, F.when(F.col(f"{name}_a{j}"), by_index).otherwise(by_key))
+                numeric.append(j)
+            else:
+                cur = cur.withColumn(name, by_key)
+        cur = cur.withColumn(f"{name}_s", F.schema_of_variant(F.col(name)))
+        var, schema = F.col(name), F.col(f"{name}_s")
+        if len(numeric) <= _MAX_NUMERIC_SEGMENTS:
+            written = None
+            for shape, jpath in _paths_by_shape(path, numeric):
+                cond = F.lit(True)
+                for j, is_arr in zip(numeric, shape):
+                    cond = cond & (F.col(f"{name}_a{j}") == F.lit(is_arr))
+                value = F.get_json_object(F.col(payload), jpath)
+                written = F.when(cond, value) if written is None else written.when(cond, value)
+        else:
+            written = var.cast("string")
+        text = (
+            F.when(var.isNull(), F.lit(""))
+            .when(F.is_variant_null(var), F.lit("null"))
+            .when(schema.startswith("OBJECT") | schema.startswith("ARRAY"), F.lit(""))
+            .when(schema == "STRING", F.try_variant_get(var, "$", "string"))
+            .when(schema == "BOOLEAN", var.cast("string"))
+            .when(schema.isin(*_INT_SCHEMAS), var.cast("string"))
+            .otherwise(written)
+        )
+        texts.append(F.when(F.col("_valid"), text))
+    return materialize(
+        cur, keep, [F.col("_valid").alias("valid_json"), *[t.alias(f"pointer_text_{i}") for i, t in enumerate(texts)]]
+    )
+
+
+def with_pointer_field(df: DataFrame, keep: list[str], pointer: str, payload: str = "payload") -> DataFrame:
+    """Add ``valid_json`` and ``pointer_text`` (text at ``pointer``, '' when missing).
+
+    See :func:`with_pointer_texts`; the record is parsed once.
+    """
+    out = with_pointer_texts(df, keep, [pointer], payload)
+    return out.withColumnRenamed("pointer_text_0", "pointer_text")
+
+
 def compact_json(payload: Column) -> Column:
     """The record re-serialised without white space outside strings.
 

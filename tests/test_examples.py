@@ -11,6 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from probeflow.functions.json_fields import with_pointer_field, with_pointer_texts
 from probeflow.operators import aggregates as agg
 from probeflow.operators.decode import bad_for_counters, bad_for_histogram, decode_messages
 from probeflow.operators.records import anonymize_records, filter_records
@@ -244,3 +245,27 @@ def test_bad_json_is_not_counted_anywhere(spark):
     assert d[-1]["event_type"] is None
     assert decode_messages(df).filter(~bad_for_histogram()).count() == 0
     assert decode_messages(df).select(F.col("valid_json")).count() == 5
+
+
+def test_pointer_text_of_numbers_as_written(spark):
+    # made-up record with decimal, integer and boolean leaves inside arrays
+    doc = """{"a":{"b":[1.0,2.50,7,true,null,{"c":1}],"0":{"k":-3}},"q'x":{"y":"z"}}"""
+    df = envelope(spark, [doc])
+    cases = {"/a/b/0": "1.0", "/a/b/1": "2.5", "/a/b/2": "7", "/a/b/3": "true", "/a/b/4": "null", "/a/b/5": "", "/a/0/k": "-3", "/q'x/y": "z"}
+    for pointer, want in cases.items():
+        got = with_pointer_field(df, ["msg_offset"], pointer).collect()[0]["pointer_text"]
+        assert got == want, pointer
+
+
+def test_pointer_walk_agrees_with_text_chain(spark, sf001, odd):
+    from probeflow.functions.json_fields import _pointer_texts_by_text
+    from probeflow.plans.settings import parse_filter_conditions
+    from probeflow.sources.tables import signal_records
+
+    pointers = sorted({r["pointer"] for r in parse_filter_conditions(spark, sf001).collect()} | {"/eventRecordHeader/Result", "/DiameterMessages/1/SessionId"})
+    for folder in (sf001, odd):
+        records = signal_records(spark, folder)
+        keep = ["topic_partition", "msg_offset"]
+        a = with_pointer_texts(records, keep, pointers).collect()
+        b = _pointer_texts_by_text(records, keep, pointers).collect()
+        assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b)
