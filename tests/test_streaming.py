@@ -160,3 +160,12 @@ def test_mean_stream_equals_batch_on_closed_windows(spark, sf001):
     batch = _closed_batch(spark, sf001, ~bad_for_duration(), lambda d: agg.duration_totals(d, "1 second"))
     cols = ["event_type", "window_start", "event_count", "duration_sum", "mean_duration"]
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_record_streams_equal_batch_jobs(spark, sf001, odd):
+    pairs = [(streams.filter_records_stream, jobs.filter_records_job), (streams.anonymize_records_stream, jobs.anonymize_records_job)]
+    for folder in (sf001, odd):
+        for stream_fn, batch_fn in pairs:
+            got = sorted(tuple(r) for r in stream_fn(spark, folder).select(*tables.ENVELOPE_COLUMNS).collect())
+            want = sorted(tuple(r) for r in batch_fn(spark, folder).select(*tables.ENVELOPE_COLUMNS).collect())
+            assert got == want
