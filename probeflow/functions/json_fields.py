@@ -159,36 +159,6 @@ def child_exprs(parent: Column, seg: str, alias: str) -> list[Column]:
     return [raw.alias(f"{alias}_raw"), var.alias(f"{alias}_var")]
 
 
-def _pointer_field_by_text(df: DataFrame, keep: list[str], pointer: str, payload: str = "payload") -> DataFrame:
-    """Add ``valid_json`` and ``pointer_text`` (text at ``pointer``, '' when missing).
-
-    The record is parsed once; each deeper segment parses only the text of
-    the previous one.
-    """
-    segs = pointer_segments(pointer)
-    first = segs[:1] or ["eventRecordHeader"]
-    cur = df.select(*keep, F.col(payload), top_level(F.col(payload), first))
-    cur = cur.select(*keep, F.col(payload), validity(F.col(payload), F.col("_top")).alias("_valid"), "_top")
-    if not segs:
-        field = JsonField(F.lit(""), F.parse_json(F.lit("{}")))
-        cur = cur.select(*keep, "_valid")
-    elif len(segs) == 1:
-        var = F.from_json(F.col(payload), struct_of(first, T.VariantType())).getField(segs[0])
-        cur = cur.select(*keep, "_valid", F.col("_top").getField(segs[0]).alias("_p_raw"), var.alias("_p_var"))
-        field = JsonField(F.col("_p_raw"), F.col("_p_var"))
-    else:
-        cur = cur.select(*keep, "_valid", F.col("_top").getField(segs[0]).alias("_p0_raw"))
-        for i, seg in enumerate(segs[1:], start=1):
-            cur = cur.select(*keep, "_valid", *child_exprs(F.col(f"_p{i - 1}_raw"), seg, f"_p{i}"))
-        last = len(segs) - 1
-        field = JsonField(F.col(f"_p{last}_raw"), F.col(f"_p{last}_var"))
-    return materialize(
-        cur,
-        keep,
-        [F.col("_valid").alias("valid_json"), F.when(F.col("_valid"), field.text_or_empty).alias("pointer_text")],
-    )
-
-
 def _pointer_texts_by_text(df: DataFrame, keep: list[str], pointers: list[str], payload: str = "payload") -> DataFrame:
     """Add ``valid_json`` and ``pointer_text_<i>`` for each of ``pointers``.
 

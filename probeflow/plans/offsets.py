@@ -111,12 +111,13 @@ def commit_positions(output: DataFrame, group: str) -> DataFrame:
 def process_and_commit(pending: DataFrame, output_dir: str, commits_dir: str, group: str) -> None:
     """Write ``pending`` messages, then append the group's new read positions.
 
-    Positions are written only after the output is complete, so a failure in
-    between repeats work on restart but never skips a message.
+    The output folder is written whole first; the positions are computed from
+    what was written and appended only afterwards, so a failure in between
+    repeats work on restart but never skips a message.
     """
-    pending.write.mode("append").parquet(output_dir)
-    written = pending.sparkSession.read.parquet(output_dir)
-    commit_positions(written.join(pending.select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"], "left_semi"), group).write.mode("append").parquet(commits_dir)
+    pending.write.mode("overwrite").parquet(output_dir)
+    written = pending.sparkSession.read.parquet(output_dir).select("topic_partition", "msg_offset")
+    commit_positions(written, group).write.mode("append").parquet(commits_dir)
 
 
 # Reference SQL (DuckDB, tables as views) for the offset queries.

@@ -28,10 +28,6 @@ scalar = st.one_of(
 value = st.one_of(scalar, st.lists(scalar, max_size=2), st.dictionaries(st.sampled_from(["a", "b"]), scalar, max_size=2))
 
 
-def maybe(strategy):
-    return st.one_of(st.just(model.MISSING), strategy)
-
-
 sub_cause = st.fixed_dictionaries({}, optional={"SubProtocol": value, "SubError": value})
 cause = st.one_of(value, st.fixed_dictionaries({}, optional={"ErrorCode": value, "SubCause": st.one_of(value, sub_cause)}))
 header = st.fixed_dictionaries(

@@ -300,3 +300,29 @@ def test_resume_from_committed_offsets(spark, folder_pair):
     want = {(tp, o) for tp, o in _offsets(folder_pair) if tp not in latest or o >= latest[tp]["next_offset"]}
     got = [(r["topic_partition"], r["msg_offset"]) for r in offsets.resume_from_committed_offsets(spark, folder_pair).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_process_and_commit_moves_the_resume_point(spark, sf0001, scratch):
+    pending = offsets.resume_from_committed_offsets(spark, sf0001)
+    expected = {r["topic_partition"]: r["m"] + 1 for r in pending.groupBy("topic_partition").agg(F.max("msg_offset").alias("m")).collect()}
+    offsets.process_and_commit(pending, f"{scratch}/out", f"{scratch}/commits", "g1")
+    commits = spark.read.parquet(f"{scratch}/commits").collect()
+    assert {r["topic_partition"]: r["next_offset"] for r in commits} == expected
+    assert {r["consumer_group"] for r in commits} == {"g1"}
+    assert spark.read.parquet(f"{scratch}/out").count() == pending.count()
+
+
+def test_writers_lay_out_tables(spark, sf001, scratch):
+    from probeflow.plans import routing
+
+    results.write_compacted(results.compact_window_results(spark, sf001), f"{scratch}/compacted")
+    compacted = spark.read.parquet(f"{scratch}/compacted")
+    assert compacted.count() == results.compact_window_results(spark, sf001).count()
+    assert set(r["topic"] for r in compacted.select("topic").distinct().collect()) <= {results.COUNTERS_TOPIC, results.HISTOGRAM_TOPIC, results.MEAN_TOPIC}
+    routing.write_routes(spark, sf001, f"{scratch}/routes")
+    routes = spark.read.parquet(f"{scratch}/routes")
+    assert routes.count() == routing.multi_condition_routing(spark, sf001).count()
+    assert "payload" in routes.columns and "deployment" in routes.columns
+    msgs = results.counter_messages(results.jobs.outcome_counters_job(spark, sf001))
+    results.write_messages(msgs, f"{scratch}/topic")
+    assert spark.read.parquet(f"{scratch}/topic").columns == ["key", "value"]
