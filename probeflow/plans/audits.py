@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probeflow.functions.json_fields import compact_json
+from probeflow.functions.json_fields import compact_json, with_pointer_field
 from probeflow.operators import aggregates as agg
 from probeflow.operators.decode import (
     bad_for_anonymization,
@@ -328,3 +328,28 @@ WITH m AS (
 )
 SELECT topic_partition, msg_offset, original_offset FROM c WHERE msg_offset > original_offset
 """
+
+
+def pointer_texts(spark: SparkSession, folder: str, pointer: str = "/eventRecordHeader/KeyIds/ServedUser") -> DataFrame:
+    """Per distinct message: whether it is valid JSON and the text at ``pointer`` ('' when missing)."""
+    texts = with_pointer_field(tables.signal_records(spark, folder), [*MESSAGE_KEY, "msg_ts"], pointer)
+    return texts.distinct()
+
+
+def subscriber_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct message: ServedUser and the subscriber number masked by the masking job (NULL when unusable)."""
+    d = decoded_distinct(spark, folder)
+    return d.select(*MESSAGE_KEY, "served_user", F.when(~bad_for_anonymization(), subscriber()).alias("subscriber"))
+
+
+def event_type_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct messages re-keyed by event type (the text of EventId), as the aggregation jobs group them."""
+    d = decoded_distinct(spark, folder).filter(~bad_for_histogram())
+    return d.select("event_type", *MESSAGE_KEY, "msg_ts")
+
+
+def window_assignments(spark: SparkSession, folder: str, size: str = "1 second") -> DataFrame:
+    """Each message with an event type and its epoch-aligned tumbling window [start, end)."""
+    d = decoded_distinct(spark, folder).filter(~bad_for_histogram())
+    w = agg.tumbling("msg_ts", size)
+    return d.select(*MESSAGE_KEY, "event_type", "msg_ts", w.start.alias("window_start"), w.end.alias("window_end"))

@@ -147,3 +147,43 @@ def run_batch_job(
     records = tables.signal_records(spark, folder)
     output_messages(records, job, pointer, values).write.mode("overwrite").parquet(output_dir)
     quarantined(records, job, pointer).write.mode("overwrite").parquet(quarantine_dir)
+
+
+WINDOW_KEY = ["event_type", "window_start", "window_end"]
+
+
+def result_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures and successes per event type and second (the top split of the counters job)."""
+    return outcome_counters_job(spark, folder).select(*WINDOW_KEY, "failed_result", "successful_result")
+
+
+def error_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per error class (first digit 4, 5 or 6 of the error code) per event type and second."""
+    return outcome_counters_job(spark, folder).select(*WINDOW_KEY, "err_starts_4", "err_starts_5", "err_starts_6")
+
+
+def sub_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures with a sub-cause, and of those DNS and Diameter ones, per event type and second."""
+    return outcome_counters_job(spark, folder).select(*WINDOW_KEY, "has_sub_cause", "protocol_dns", "protocol_diameter")
+
+
+def diameter_error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Diameter failures per sub-error class (first digit 3, 4 or 5) per event type and second."""
+    return outcome_counters_job(spark, folder).select(
+        *WINDOW_KEY, "protocol_diameter_err_starts_3", "protocol_diameter_err_starts_4", "protocol_diameter_err_starts_5"
+    )
+
+
+def duration_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and exact sum of durations per event type and second (late messages dropped)."""
+    return mean_duration_job(spark, folder).select(*WINDOW_KEY, "event_count", "duration_sum")
+
+
+def average_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean duration per event type and second (late messages dropped)."""
+    return mean_duration_job(spark, folder).select(*WINDOW_KEY, "mean_duration")
+
+
+def published_filter_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The FILTER job's output as topic messages: key unchanged, value the compact record."""
+    return output_messages(tables.signal_records(spark, folder), "FILTER")

@@ -300,3 +300,23 @@ def json_array_is_empty(condition):
         return len(parts) > 1 and json.loads(parts[1]) == []
     except ValueError:
         return False
+
+
+def test_operator_views(spark, folder, records):
+    from probeflow.streaming import jobs as streams
+
+    texts = {(r["topic_partition"], r["msg_offset"]): r["pointer_text"] for r in audits.pointer_texts(spark, folder).collect()}
+    assert texts == {(r.tp, r.offset): (model.text(r.user) or "") if r.valid else None for r in records}
+    subs = {(r["topic_partition"], r["msg_offset"]): r["subscriber"] for r in audits.subscriber_numbers(spark, folder).collect()}
+    assert subs == {(r.tp, r.offset): r.token() for r in records}
+    keyed = audits.event_type_keys(spark, folder).count()
+    assert keyed == sum(_hist_good(r) for r in records)
+    windows = audits.window_assignments(spark, folder).collect()
+    assert all(w["window_start"] <= w["msg_ts"] < w["window_end"] for w in windows)
+    full = {(r["event_type"], r["window_start"]): r for r in jobs.outcome_counters_job(spark, folder).collect()}
+    for view in (jobs.result_counts, jobs.error_class_counts, jobs.sub_cause_counts, jobs.diameter_error_counts):
+        for r in view(spark, folder).collect():
+            row = full[(r["event_type"], r["window_start"])]
+            assert all(r[c] == row[c] for c in r.asDict())
+    assert streams.topic_stream(spark, folder).count() == pq.read_table(f"{folder}/signal_records.parquet").num_rows
+    assert jobs.published_filter_messages(spark, folder).count() == jobs.filter_records_job(spark, folder).count()
