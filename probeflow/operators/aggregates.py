@@ -95,11 +95,16 @@ def error_code_histogram(messages: DataFrame, size: str, ts: str = "msg_ts") ->
     return _flatten_window(grouped, True, ["histogram"])
 
 
+def duration() -> Column:
+    """EndTime - StartTime of a decoded message; NULL only if the difference overflows a BIGINT."""
+    return F.try_subtract(F.col("end_time"), F.col("start_time"))
+
+
 def duration_totals(messages: DataFrame, size: str, ts: str = "msg_ts") -> DataFrame:
     """Count, exact sum and mean of EndTime - StartTime per event type and window."""
-    duration = F.col("end_time") - F.col("start_time")
+    duration_col = duration()
     grouped = messages.groupBy("event_type", tumbling(ts, size).alias("window")).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum(duration).cast("bigint").alias("duration_sum")
+        F.count(F.lit(1)).alias("event_count"), F.sum(duration_col).cast("bigint").alias("duration_sum")
     )
     grouped = grouped.withColumn(
         "mean_duration", F.col("duration_sum").cast("double") / F.col("event_count").cast("double")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from probeflow.functions.encoding import MAX_TS_MILLIS, MIN_TS_MILLIS
 from probeflow.functions.json_fields import DIGITS_TEXT
 from probeflow.operators import aggregates as agg
 from probeflow.operators.decode import (
@@ -73,7 +74,8 @@ def outcome_counters_by_start_time(spark: SparkSession, folder: str) -> DataFram
         (F.col("start_time_type") == "integer")
         | ((F.col("start_time_type") == "string") & F.col("start_time_text").rlike(DIGITS_TEXT))
     )
-    good = d.filter(~bad_for_counters() & usable_start).withColumn(
+    in_range = F.col("start_time").between(MIN_TS_MILLIS, MAX_TS_MILLIS)
+    good = d.filter(~bad_for_counters() & usable_start & in_range).withColumn(
         "event_ts", F.timestamp_millis(F.col("start_time"))
     )
     return agg.outcome_counters(good, MINUTE, ts="event_ts", with_end=False)
@@ -86,7 +88,7 @@ def daily_event_type_report(spark: SparkSession, folder: str) -> DataFrame:
         "event_date", F.date_from_unix_date(F.floor(F.unix_micros("msg_ts") / F.lit(86_400_000_000)).cast("int"))
     )
     has_both = present("start_time_type") & present("end_time_type")
-    duration = F.when(has_both, F.col("end_time") - F.col("start_time"))
+    duration = F.when(has_both, agg.duration())
     code = F.when(has_code(), F.col("error_code_long"))
     # one pass: counts per (event type, day, code), then per (event type, day)
     per_code = d.groupBy("event_type", "event_date", code.alias("code")).agg(
@@ -187,7 +189,7 @@ def approx_duration_quantiles_hourly(spark: SparkSession, folder: str, accuracy:
     rank error of at most n / accuracy.
     """
     d = decoded_distinct(spark, folder).filter(~bad_for_duration())
-    duration = F.col("end_time") - F.col("start_time")
+    duration = agg.duration()
     grouped = d.groupBy("event_type", agg.tumbling("msg_ts", HOUR).alias("window")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.percentile_approx(duration, [0.5, 0.95, 0.99], accuracy).alias("q"),

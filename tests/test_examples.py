@@ -269,3 +269,14 @@ def test_pointer_walk_agrees_with_text_chain(spark, sf001, odd):
         a = with_pointer_texts(records, keep, pointers).collect()
         b = _pointer_texts_by_text(records, keep, pointers).collect()
         assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b)
+
+
+def test_extreme_times_do_not_fail_jobs(spark):
+    # made-up records with times far outside any real clock
+    headers = [
+        {"EventId": "e", "Result": 0, "StartTime": 9223372036854775807, "EndTime": -9223372036854775807},
+        {"EventId": "e", "Result": 0, "StartTime": 100, "EndTime": 105},
+    ]
+    decoded = decode_messages(envelope(spark, [json.dumps({"eventRecordHeader": h}) for h in headers]))
+    row = agg.duration_totals(decoded, "1 hour").collect()[0]
+    assert row["event_count"] == 2 and row["duration_sum"] == 5
