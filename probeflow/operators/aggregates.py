@@ -32,6 +32,11 @@ COUNTER_NAMES = [
     "protocol_diameter_err_starts_5",
 ]
 
+# Decoded columns each aggregation reads (besides the message key and time).
+COUNTER_INPUTS = ["event_type", "result_text", "error_code_text", "sub_cause_type", "sub_protocol", "sub_error"]
+HISTOGRAM_INPUTS = ["event_type", "cause_type", "error_code_type", "error_code_long"]
+DURATION_INPUTS = ["event_type", "start_time", "end_time"]
+
 # Sub-protocol names matched exactly (case and spaces count).
 DNS = "DNS"
 DIAMETER = "Diameter"

@@ -76,13 +76,19 @@ def mark_late(
     clock_keys: tuple[str, ...] = ("topic_partition", "event_type"),
     window_seconds: int = 1,
     bucket_width: int = DEFAULT_OFFSET_BUCKET,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Distinct good messages with ``window_end``, ``clock_ts`` and ``is_late``.
 
     ``decoded`` holds decoded messages (copies allowed); ``good`` selects the
-    messages the job accepts. Only good messages move the clock.
+    messages the job accepts. Only good messages move the clock. ``columns``
+    limits the decoded fields carried along (the clock keys always are).
     """
-    distinct = decoded.distinct().filter(good).withColumn("offset_bucket", offset_bucket(bucket_width))
+    rows = decoded.filter(good)
+    if columns is not None:
+        keep = ["topic_partition", "msg_offset", "msg_ts", *[c for c in clock_keys if c != "topic_partition"]]
+        rows = rows.select(*keep, *[c for c in columns if c not in keep])
+    distinct = rows.distinct().withColumn("offset_bucket", offset_bucket(bucket_width))
     clocked = with_clock(stage_table(distinct, "late-rule"), list(clock_keys))
     end = window_end_of(F.col("msg_ts"), window_seconds)
     return clocked.withColumn("window_end", end).withColumn(

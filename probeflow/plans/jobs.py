@@ -41,25 +41,25 @@ JOB_WINDOW_SECONDS = 1
 DEFAULT_FILTER_VALUES = ["970000000001", "990000000123"]
 
 
-def kept_messages(decoded: DataFrame, good, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    """Distinct good messages that the late rule keeps."""
-    return mark_late(decoded, good, window_seconds=JOB_WINDOW_SECONDS, bucket_width=bucket_width).filter(
-        ~F.col("is_late")
-    )
+def kept_messages(decoded: DataFrame, good, bucket_width: int = DEFAULT_OFFSET_BUCKET, columns: list[str] | None = None) -> DataFrame:
+    """Distinct good messages that the late rule keeps (with the decoded ``columns``)."""
+    return mark_late(
+        decoded, good, window_seconds=JOB_WINDOW_SECONDS, bucket_width=bucket_width, columns=columns
+    ).filter(~F.col("is_late"))
 
 
 def outcome_counters_from(records: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    kept = kept_messages(decode_messages(records), ~bad_for_counters(), bucket_width)
+    kept = kept_messages(decode_messages(records), ~bad_for_counters(), bucket_width, agg.COUNTER_INPUTS)
     return agg.outcome_counters(kept, JOB_WINDOW)
 
 
 def error_code_histogram_from(records: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    kept = kept_messages(decode_messages(records), ~bad_for_histogram(), bucket_width)
+    kept = kept_messages(decode_messages(records), ~bad_for_histogram(), bucket_width, agg.HISTOGRAM_INPUTS)
     return agg.error_code_histogram(kept, JOB_WINDOW)
 
 
 def mean_duration_from(records: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    kept = kept_messages(decode_messages(records), ~bad_for_duration(), bucket_width)
+    kept = kept_messages(decode_messages(records), ~bad_for_duration(), bucket_width, agg.DURATION_INPUTS)
     return agg.duration_totals(kept, JOB_WINDOW)
 
 

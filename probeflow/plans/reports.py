@@ -9,7 +9,7 @@ collapse before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probeflow.functions.encoding import MAX_TS_MILLIS, MIN_TS_MILLIS
@@ -35,15 +35,30 @@ HOUR = "1 hour"
 MINUTE = "1 minute"
 
 
-def decoded_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded fields of each distinct message of the signalling topic."""
-    return distinct_messages(decode_messages(tables.signal_records(spark, folder)))
+def decoded_distinct(
+    spark: SparkSession, folder: str, good: Column | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Decoded fields of each distinct message of the signalling topic.
+
+    ``good`` keeps only the messages a report reads and ``columns`` the
+    decoded fields it needs; both apply before de-duplication, so its
+    shuffle carries only those rows and columns (copies are identical, so
+    this is the same as de-duplicating first).
+    """
+    d = decode_messages(tables.signal_records(spark, folder))
+    if good is not None:
+        d = d.filter(good)
+    if columns is not None:
+        d = d.select("topic_partition", "msg_offset", "msg_ts", *columns)
+    return distinct_messages(d)
 
 
 def hourly_outcome_counters_from(records: DataFrame) -> DataFrame:
     """Outcome counters per event type and hour over the good messages of ``records``."""
-    good = distinct_messages(decode_messages(records)).filter(~bad_for_counters())
-    return agg.outcome_counters(good, HOUR)
+    good = decode_messages(records).filter(~bad_for_counters()).select(
+        "topic_partition", "msg_offset", "msg_ts", *agg.COUNTER_INPUTS
+    )
+    return agg.outcome_counters(distinct_messages(good), HOUR)
 
 
 def hourly_outcome_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,13 +68,13 @@ def hourly_outcome_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_error_code_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Exact error-code histogram per event type and hour over all good messages."""
-    good = decoded_distinct(spark, folder).filter(~bad_for_histogram())
+    good = decoded_distinct(spark, folder, ~bad_for_histogram(), agg.HISTOGRAM_INPUTS)
     return agg.error_code_histogram(good, HOUR)
 
 
 def hourly_mean_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Count, exact sum and mean duration per event type and hour over all good messages."""
-    good = decoded_distinct(spark, folder).filter(~bad_for_duration())
+    good = decoded_distinct(spark, folder, ~bad_for_duration(), agg.DURATION_INPUTS)
     return agg.duration_totals(good, HOUR)
 
 
