@@ -104,7 +104,7 @@ FLAG_COLUMNS = ["bad_json", "bad_for_anonymization", "bad_for_counters", "bad_fo
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Messages at least one job must reject, with which jobs reject them."""
-    flags = quarantine_flags(decoded_distinct(spark, folder))
+    flags = quarantine_flags(decode_messages(tables.signal_records(spark, folder))).distinct()
     any_bad = F.lit(False)
     for c in FLAG_COLUMNS:
         any_bad = any_bad | F.col(c)
@@ -134,7 +134,7 @@ PROFILED_FIELDS = [
 
 def field_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per field path and JSON type found there, over valid messages."""
-    d = decoded_distinct(spark, folder).filter(F.col("valid_json"))
+    d = decoded_distinct(spark, folder, F.col("valid_json"), [c for _, c in PROFILED_FIELDS])
     pairs = F.array(*[F.struct(F.lit(p).alias("field_path"), F.col(c).alias("json_type")) for p, c in PROFILED_FIELDS])
     exploded = d.select(F.inline(pairs))
     return exploded.groupBy("field_path", "json_type").agg(F.count(F.lit(1)).alias("message_count"))
@@ -163,7 +163,7 @@ def late_drop_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_windows_at_end(spark: SparkSession, folder: str) -> DataFrame:
     """One-second windows still open at the end of the data (ending after the last timestamp)."""
-    good = decoded_distinct(spark, folder).filter(~bad_for_histogram())
+    good = decoded_distinct(spark, folder, ~bad_for_histogram(), ["event_type"])
     grouped = good.groupBy("event_type", agg.tumbling("msg_ts", "1 second").alias("w")).agg(
         F.count(F.lit(1)).alias("message_count"), F.max("msg_ts").alias("last_ts")
     )

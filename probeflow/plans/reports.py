@@ -84,21 +84,21 @@ def outcome_counters_by_start_time(spark: SparkSession, folder: str) -> DataFram
     Messages whose StartTime is missing or not an integer number or a string
     of decimal digits are left out.
     """
-    d = decoded_distinct(spark, folder)
     usable_start = (
         (F.col("start_time_type") == "integer")
         | ((F.col("start_time_type") == "string") & F.col("start_time_text").rlike(DIGITS_TEXT))
     )
     in_range = F.col("start_time").between(MIN_TS_MILLIS, MAX_TS_MILLIS)
-    good = d.filter(~bad_for_counters() & usable_start & in_range).withColumn(
-        "event_ts", F.timestamp_millis(F.col("start_time"))
-    )
+    d = decoded_distinct(spark, folder, ~bad_for_counters() & usable_start & in_range, [*agg.COUNTER_INPUTS, "start_time"])
+    good = d.withColumn("event_ts", F.timestamp_millis(F.col("start_time")))
     return agg.outcome_counters(good, MINUTE, ts="event_ts", with_end=False)
 
 
 def daily_event_type_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per event type and UTC day: volume, failures, failure share, mean duration, top code."""
-    d = decoded_distinct(spark, folder).filter(~bad_for_histogram())
+    needed = ["event_type", "result_text", "start_time_type", "end_time_type", "start_time", "end_time",
+              "cause_type", "error_code_type", "error_code_long"]
+    d = decoded_distinct(spark, folder, ~bad_for_histogram(), needed)
     d = d.withColumn(
         "event_date", F.date_from_unix_date(F.floor(F.unix_micros("msg_ts") / F.lit(86_400_000_000)).cast("int"))
     )
@@ -133,7 +133,7 @@ def daily_event_type_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_error_codes_per_event_type(spark: SparkSession, folder: str, top_n: int = 3) -> DataFrame:
     """The ``top_n`` most frequent error codes of each event type (ties to the smaller code)."""
-    d = decoded_distinct(spark, folder).filter(~bad_for_histogram() & has_code())
+    d = decoded_distinct(spark, folder, ~bad_for_histogram() & has_code(), ["event_type", "error_code_long"])
     counts = d.groupBy("event_type", F.col("error_code_long").alias("error_code")).agg(
         F.count(F.lit(1)).alias("message_count")
     )
@@ -144,8 +144,10 @@ def top_error_codes_per_event_type(spark: SparkSession, folder: str, top_n: int
 
 def sub_error_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Failures per event type, hour, exact sub-protocol and sub-error."""
-    d = decoded_distinct(spark, folder).filter(
-        ~bad_for_histogram() & is_failed() & (F.col("cause_type") == "object") & (F.col("sub_cause_type") == "object")
+    d = decoded_distinct(
+        spark, folder,
+        ~bad_for_histogram() & is_failed() & (F.col("cause_type") == "object") & (F.col("sub_cause_type") == "object"),
+        ["event_type", "sub_protocol", "sub_error"],
     )
     grouped = d.groupBy(
         "event_type", agg.tumbling("msg_ts", HOUR).alias("window"), "sub_protocol", "sub_error"
@@ -157,7 +159,9 @@ def sub_error_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def subscriber_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages with a usable ServedUser, with their ``subscriber`` number."""
-    d = decoded_distinct(spark, folder).filter(~bad_for_anonymization())
+    d = decoded_distinct(
+        spark, folder, ~bad_for_anonymization(), ["served_user", "event_type", "event_type_type", "result_text"]
+    )
     return d.withColumn("subscriber", subscriber())
 
 
@@ -186,7 +190,8 @@ def top_subscribers(spark: SparkSession, folder: str, top_n: int = 10) -> DataFr
 
 def approx_distinct_subscribers_hourly(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Exact message count and HyperLogLog++ estimate of distinct subscribers per event type and hour."""
-    s = subscriber_messages(spark, folder).filter(~bad_for_histogram())
+    # subscriber messages are valid JSON already; EventId must be present
+    s = subscriber_messages(spark, folder).filter(present("event_type_type"))
     grouped = s.groupBy("event_type", agg.tumbling("msg_ts", HOUR).alias("window")).agg(
         F.count(F.lit(1)).alias("message_count"),
         F.approx_count_distinct("subscriber", rsd).alias("subscriber_estimate"),
@@ -203,7 +208,7 @@ def approx_duration_quantiles_hourly(spark: SparkSession, folder: str, accuracy:
     ``percentile_approx`` keeps a bounded quantile summary per group, with a
     rank error of at most n / accuracy.
     """
-    d = decoded_distinct(spark, folder).filter(~bad_for_duration())
+    d = decoded_distinct(spark, folder, ~bad_for_duration(), agg.DURATION_INPUTS)
     duration = agg.duration()
     grouped = d.groupBy("event_type", agg.tumbling("msg_ts", HOUR).alias("window")).agg(
         F.count(F.lit(1)).alias("event_count"),
