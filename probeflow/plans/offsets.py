@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from probeflow.operators.messages import DEFAULT_OFFSET_BUCKET, offset_bucket
 from probeflow.sources import tables
+from probeflow.sources.shared import stage_table
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -56,7 +57,10 @@ def messages_at_or_after(offsets: DataFrame, points: DataFrame, bucket_width: in
 def partition_lag_at_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Per group and partition: latest commit and the stored messages at or after its offset."""
     latest = latest_commits(tables.committed_offsets(spark, folder))
-    offsets = tables.signal_records(spark, folder).select("topic_partition", "msg_offset").dropDuplicates()
+    # the (partition, offset) pairs are read twice below, so they are written once
+    offsets = stage_table(
+        tables.signal_records(spark, folder).select("topic_partition", "msg_offset").dropDuplicates(), "offsets"
+    )
     lag = messages_at_or_after(offsets, latest)
     return lag.select("consumer_group", "topic_partition", "next_offset", "committed_at", "lag_messages")
 
