@@ -317,6 +317,8 @@ def without_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     :func:`remove_repeated_text` for what counts as repeated.
     """
 
+    names = docs.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = _cut(length)
         for batch in batches:
@@ -325,8 +327,8 @@ def without_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
             texts = [kept.decode(errors="ignore") if removed else text for text, removed, kept in zip(
                 batch.column(whole[1]).to_pylist(), done.column(2).to_pylist(), done.column(4).to_pylist(), strict=True
             )]
-            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(at) for at, name in enumerate(docs.columns)]
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(at) for at, name in enumerate(names)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     spans = _repeated_spans(_texts(docs), length).select(F.col("id").alias("_id"), F.col("repeated").alias("_repeated"))
     keyed = docs.withColumn("text", F.col("text").cast("string"))
