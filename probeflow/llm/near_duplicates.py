@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ from probeflow.llm.hashing import distinct_per_text, mix, shingle_hashes, word_h
 from probeflow.sources.shared import stage_table
 
 BANDS = 32
+FILTER_BITS = 1 << 23
+_PLACE = f"pmod(xxhash64(id), {FILTER_BITS}L)"
 _UNFILLED = np.uint64(0xFFFFFFFFFFFFFFFF)
 _GOLDEN = 0x9E3779B97F4A7C15
 _STEP = np.uint64(_GOLDEN)
@@ -120,9 +123,14 @@ def _features(width: int, rows: int, bands: int):
     return run
 
 
-def _sets(width: int):
+def _sets(width: int, wanted: Broadcast):
+    """Shingle sets of the texts whose id may be wanted."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = wanted.value
         for batch in batches:
+            place = batch.column(2).to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array((filled[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1))
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 elements, bounds = distinct_per_text(*shingle_hashes(*word_hashes(part.column(1)), width))
@@ -132,10 +140,29 @@ def _sets(width: int):
     return run
 
 
+def _filter(ids: DataFrame) -> np.ndarray:
+    """A bit per hash value of the ids, in a table of fixed size whatever their number."""
+    words = ids.groupBy(F.shiftright(_place(), 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({_PLACE} & 63 as int))")).alias("bits"))
+    filled = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
+    for row in words.collect():
+        filled[row["word"]] = row["bits"]
+    return filled.view(np.uint64)
+
+
+def _place():
+    return F.expr(_PLACE)
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stage_table(texts.join(ids, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"), "shingle-sets")
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+
+    Texts are read where they lie: a bit filter of fixed size picks those that
+    may be in a pair, and only their sets are shuffled.
+    """
+    ids = stage_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    wanted = texts.sparkSession.sparkContext.broadcast(_filter(ids))
+    found = texts.where("id is not null").select("id", "text", _place().alias("place")).mapInArrow(_sets(width, wanted), "id long, shingles array<long>")
+    sets = stage_table(found.join(ids, "id", "left_semi"), "shingle-sets")
     joined = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"
     )
@@ -170,7 +197,7 @@ def near_duplicate_groups(
     named = features.where("id is not null and n_shingles > 0")
     classes = named.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id"))
     firsts = named.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-    keyed = firsts.select(F.explode("bands").alias("bucket"), "id", "n_shingles").distinct()
+    keyed = firsts.select(F.explode("bands").alias("bucket"), "id", "n_shingles")
     buckets = (
         keyed.groupBy("bucket")
         .agg(F.min(F.struct("id", "n_shingles")).alias("pivot"), F.max("id").alias("last"))
@@ -186,7 +213,7 @@ def near_duplicate_groups(
     )
     links = stage_table(_verified(texts, stars, width, percent), "links")
     groups = connected_components(links)
-    across = _pairs_across(members, groups, percent).join(stars, ["a", "b"], "left_anti")
+    across = _pairs_across(members, firsts.select("id", "bands"), groups, percent).join(stars, ["a", "b"], "left_anti")
     across = stage_table(across, "pairs")
     if across.take(1):
         more = _verified(texts, across, width, percent)
@@ -205,24 +232,26 @@ def near_duplicate_groups(
     )
 
 
-def _pairs_across(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(members: DataFrame, bands: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket but not yet a component.
 
-    The bucket's largest component is paired only with the members outside it.
+    The bucket's largest component is paired only with the members outside it,
+    and a pair that shares several buckets is formed in the first of them.
     """
     labelled = members.join(groups, "id", "left").select(
         "bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
     sizes = labelled.groupBy("bucket", "component_id").agg(F.count("*").alias("size"))
     homes = sizes.groupBy("bucket").agg(F.max_by("component_id", F.struct("size", "component_id")).alias("home"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = labelled.join(homes.select("bucket", "home"), "bucket")
+    mixed = stage_table(labelled.join(homes.select("bucket", "home"), "bucket").join(bands, "id"), "mixed-buckets")
     outside = mixed.where("component_id != home").select(
-        "bucket", F.col("id").alias("x"), F.col("n_shingles").alias("x_size"), F.col("component_id").alias("x_component")
+        "bucket", F.col("id").alias("x"), F.col("n_shingles").alias("x_size"), F.col("component_id").alias("x_component"), F.col("bands").alias("x_bands")
     )
     return (
         mixed.join(outside, "bucket")
         .where("component_id != x_component and (component_id = home or id < x)")
         .where(_alike_in_size("n_shingles", "x_size", percent))
+        .where("array_intersect(bands, x_bands)[0] = bucket")
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
         .distinct()
     )
