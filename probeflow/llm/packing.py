@@ -90,12 +90,12 @@ class WordTokens(dict):
             words = text.replace("\n", " ").split(" ")
             places.extend(map(self.__getitem__, words))
             counts.append(len(words))
-        place, starts = np.frombuffer(places, dtype=np.int32), np.array(self.starts)
+        place, starts = np.frombuffer(places, dtype=np.int32), np.frombuffer(self.starts, dtype=np.int64)
         sizes = starts[place + 1] - starts[place]
         ends = np.cumsum(sizes)
         source = np.repeat(starts[place] - ends + sizes, sizes) + np.arange(ends[-1])
         bounds = np.concatenate([[0], ends[np.cumsum(counts) - 1]])
-        ids = np.array(self.ids, dtype=np.uint32)[source] if len(source) else np.zeros(0, dtype=np.uint32)
+        ids = np.frombuffer(self.ids, dtype=np.uint32)[source] if len(source) else np.zeros(0, dtype=np.uint32)
         return np.insert(ids, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 

@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,11 +106,19 @@ def _later(order: np.ndarray, fresh: np.ndarray, ids: np.ndarray, spans: np.ndar
 
 
 def _packed(bucket: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """One row per bucket, its entries packed column by column."""
-    order = np.argsort(bucket, kind="stable")
+    """One row per bucket, its entries packed column by column.
+
+    Entries are in text order, and ids and spans are kept as differences, which
+    the shuffle's compression makes small.
+    """
+    order = np.lexsort((columns[3], columns[2], bucket))
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     full = [b for b in range(buckets) if edges[b] < edges[b + 1]]
     columns = [column[order] for column in columns]
+    for column in columns[2:4]:
+        first = column[edges[full]]
+        column[1:] -= column[:-1].copy()
+        column[edges[full]] = first
     return pa.RecordBatch.from_arrays(
         [pa.array(full, pa.int32())]
         + [pa.array([column[edges[b] : edges[b + 1]].tobytes() for b in full], pa.binary()) for column in columns],
@@ -119,7 +128,12 @@ def _packed(bucket: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.R
 
 def _unpacked(table: pa.Table) -> list[np.ndarray]:
     kinds = {"key": np.uint64, "content": np.uint64, "id": np.int64, "span": np.int64, "mark": np.uint8}
-    return [np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind) for name, kind in kinds.items()]
+    add = {"id": np.cumsum, "span": np.cumsum}
+    columns = []
+    for name, kind in kinds.items():
+        parts = [np.frombuffer(part, dtype=kind) for part in table[name].to_pylist()]
+        columns.append(np.concatenate([add[name](part) for part in parts] if name in add else parts))
+    return columns
 
 
 def _phrases(length: int, buckets: int):
@@ -196,7 +210,7 @@ def _suffixes(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            data, bounds = utf8_buffer(batch.column(1))
+            data, bounds = utf8_buffer(_decompressed(batch.column(1)))
             lists = batch.column(2)
             found = []
             for text in range(batch.num_rows):
@@ -280,7 +294,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     spans = stage_table(phrases, "phrases")
     unsure = spans.where(F.size("unsure") > 0).groupBy("id").agg(F.flatten(F.collect_list("unsure")).alias("unsure"))
     suffixes = (
-        named.join(unsure, "id").select("id", "text", "unsure")
+        _compressed(named).join(unsure, "id").select("id", "frame", "unsure")
         .mapInArrow(_suffixes(length, buckets), _PACKED)
         .groupBy("bucket")
         .applyInArrow(_ranked, _SPANS)
@@ -289,6 +303,24 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return repeated.groupBy("id").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
 
 
+def _compressed(texts: DataFrame) -> DataFrame:
+    """Texts as zstandard frames, to be shuffled at half their size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            data, bounds = utf8_buffer(batch.column(1))
+            frames = [compress(data[low:high]) for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(frames, pa.binary())], names=["id", "frame"])
+
+    return texts.mapInArrow(run, "id long, frame binary")
+
+
+def _decompressed(frames: pa.Array) -> pa.Array:
+    expand = zstandard.ZstdDecompressor().decompress
+    return pa.array([expand(frame) for frame in frames.to_pylist()], pa.binary())
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
 
@@ -305,8 +337,14 @@ def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     document. Rows with a null ``doc_id`` are returned whole and hide nothing.
     """
     texts = _texts(docs)
-    return texts.join(_repeated_spans(texts, length), "id", "left").select("id", "text", "repeated").mapInArrow(
-        _cut(length), "doc_id long, n_bytes long, n_removed long, runs array<array<long>>, kept binary"
+
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "text", "repeated"]
+        return _cut(length)(pa.RecordBatch.from_arrays([b.column(0), _decompressed(b.column(1)), b.column(2)], names=names) for b in batches)
+
+    return _compressed(texts).join(_repeated_spans(texts, length), "id", "left").select("id", "frame", "repeated").mapInArrow(
+        run, "doc_id long, n_bytes long, n_removed long, runs array<array<long>>, kept binary"
     )
 
 
