@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Smallest and largest epoch milliseconds a timestamp can hold (years 1-9999).
-MIN_TS_MILLIS = -62_135_596_800_000
-MAX_TS_MILLIS = 253_402_300_799_999
+# Largest epoch milliseconds a timestamp can hold; it counts microseconds in 64 bits.
+MAX_TS_MILLIS = ((1 << 63) - 1) // 1000
+MIN_TS_MILLIS = -MAX_TS_MILLIS
+
+
+def utf8_text(value: Column) -> Column:
+    """Text of UTF-8 bytes; NULL if they are not valid UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
 
 
 def long_to_be_bytes(value: Column) -> Column:
@@ -29,7 +34,7 @@ def windowed_key(event_type: Column, window_start: Column) -> Column:
 def key_event_type(key: Column) -> Column:
     """Event type of a windowed key: UTF-8 of all bytes but the last 8 (NULL under 9 bytes)."""
     n = F.octet_length(key)
-    return F.when(n >= 9, F.decode(F.substring(key, F.lit(1), n - 8), "UTF-8"))
+    return F.when(n >= 9, utf8_text(F.substring(key, F.lit(1), n - 8)))
 
 
 def key_window_start(key: Column) -> Column:

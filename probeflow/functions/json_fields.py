@@ -11,6 +11,12 @@ A field is read twice from the (small) text of the object holding it:
 * as a variant, giving presence (SQL NULL means missing), explicit null and
   the JSON type.
 
+Spark's parsers accept more than JSON and rewrite numbers (``1.50`` as ``1.5``).
+So every number outside strings is first turned into a string behind
+:data:`NUMBER_MARK`, which keeps its digits through any parse, and the record is
+parsed strictly, as the first of two array elements: text after the record
+would move or break the second.
+
 A large record is scanned once, for its validity and the text of the subtree
 the job reads; only that subtree is parsed again. Each step is a separate
 projection of named columns, and :func:`materialize` ends the chain, so every
@@ -27,17 +33,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+NUMBER_MARK = "\u0001"
+_END = "_end"
+
+# From one number to the next: anything but digits, minus signs and quotes, and whole strings.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)(?![\w.+\-])"
+)
+
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
+def mark_numbers(text: Column) -> Column:
+    """JSON text with each number as a string that starts with :data:`NUMBER_MARK`."""
+    return F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')
 
 
-def struct_of(names: list[str], leaf: T.DataType, corrupt: bool = False) -> T.StructType:
-    fields = [T.StructField(n, leaf, True) for n in names]
-    if corrupt:
-        fields.append(T.StructField(CORRUPT, T.StringType(), True))
-    return T.StructType(fields)
+def without_mark(text: Column) -> Column:
+    """A string as stored, or a marked number as written."""
+    return F.when(text.startswith(NUMBER_MARK), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+
+
+def strict_elements(text: Column, element: str, end: str) -> Column:
+    """Parse JSON ``text`` as the first of two elements; ``end`` is the JSON of the second.
+
+    NULL or another number of elements means that ``text`` is not one JSON value
+    of type ``element``.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), f"array<{element}>", STRICT)
+
+
+def struct_of(names: list[str], leaf: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(n, leaf, True) for n in names])
 
 
 def materialize(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
@@ -53,14 +84,15 @@ def materialize(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFram
 def json_type_of(raw: Column, variant: Column) -> Column:
     """'missing', 'null', 'string', 'integer', 'decimal', 'boolean', 'object' or 'array'."""
     schema = F.schema_of_variant(variant)
+    text = F.coalesce(raw, F.try_variant_get(variant, "$", "string"))
     return (
         F.when(variant.isNull(), F.lit("missing"))
         .when(F.is_variant_null(variant), F.lit("null"))
         .when(schema.startswith("OBJECT"), F.lit("object"))
         .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(raw.rlike(INTEGER_TEXT), F.lit("integer"))
+        .when(~text.startswith(NUMBER_MARK), F.lit("string"))
+        .when(without_mark(text).rlike(INTEGER_TEXT), F.lit("integer"))
         .otherwise(F.lit("decimal"))
     )
 
@@ -75,7 +107,7 @@ def text_by_type(raw: Column, json_type: Column) -> Column:
         F.when(json_type == "missing", F.lit(None).cast("string"))
         .when(json_type == "null", F.lit("null"))
         .when(json_type.isin("object", "array"), F.lit(""))
-        .otherwise(raw)
+        .otherwise(without_mark(raw))
     )
 
 
@@ -85,7 +117,11 @@ def long_by_type(raw: Column, json_type: Column) -> Column:
     Numbers and numeric strings give their integer part, true gives 1, any
     other text, explicit null, objects and arrays give 0.
     """
-    numeric = F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
+    text = F.trim(without_mark(raw))
+    whole = F.regexp_extract(text, r"^[+-]?[0-9]+", 0)
+    numeric = F.when(~text.rlike(NUMBER_TEXT), F.lit(0).cast("bigint")).when(
+        text.rlike("[eE]"), F.floor(F.abs(text.try_cast("decimal(38,18)"))).try_cast("bigint") * F.when(text.startswith("-"), -1).otherwise(1)
+    ).otherwise(whole.try_cast("bigint"))
     return (
         F.when(json_type == "missing", F.lit(None).cast("bigint"))
         .when(json_type.isin("null", "object", "array"), F.lit(0).cast("bigint"))
@@ -111,23 +147,26 @@ class JsonField:
         return F.coalesce(text_by_type(self.raw, self.json_type), F.lit(""))
 
 
-def top_level(payload: Column, names: list[str], alias: str = "_top") -> Column:
-    """Parse the top level of a record: field texts plus the corrupt-record marker."""
-    return F.from_json(payload, struct_of(names, T.StringType(), corrupt=True)).alias(alias)
+def top_level(marked: Column, names: list[str], leaf: str = "string") -> Column:
+    """Parse the members ``names`` of a record (see :func:`member` and :func:`validity`)."""
+    fields = ", ".join(f"`{name.replace('`', '``')}`: {leaf}" for name in [*names, _END] if name != _END or _END not in names)
+    return strict_elements(marked, f"struct<{fields}>", f'{{"{_END}":"1"}}')
+
+
+def member(top: Column, name: str) -> Column:
+    """A member of the record parsed by :func:`top_level`."""
+    return F.get(top, 0).getField(name)
 
 
-def validity(payload: Column, top: Column) -> Column:
+def validity(marked: Column, top: Column) -> Column:
     """The record is non-null, non-empty, well-formed JSON.
 
     ``top`` is the column made by :func:`top_level`. Well-formed top-level
     values other than objects are valid but carry no fields.
     """
-    corrupt = top.getField(CORRUPT)
-    return (
-        F.when(payload.isNull() | (F.length(payload) == 0) | top.isNull(), F.lit(False))
-        .when(corrupt.isNull(), F.lit(True))
-        .otherwise(F.get_json_object(payload, "$").isNotNull() & ~F.ltrim(payload).startswith("{"))
-    )
+    whole = (F.size(top) == 2) & F.get(top, 1).getField(_END).isNotNull()
+    other = F.size(strict_elements(marked, "string", '"1"')) == 2
+    return F.coalesce(F.when(marked.rlike(r"^\s*\{"), whole).otherwise(other), F.lit(False))
 
 
 _SEGMENT_INDEX = re.compile(r"^(0|[1-9][0-9]*)$")
@@ -169,12 +208,13 @@ def _pointer_texts_by_text(df: DataFrame, keep: list[str], pointers: list[str],
     segs = [pointer_segments(p) for p in pointers]
     firsts = sorted({s[0] for s in segs if s}) or ["eventRecordHeader"]
     singles = sorted({s[0] for s in segs if len(s) == 1})
-    cols = [*keep, F.col(payload), top_level(F.col(payload), firsts)]
+    cur = df.select(*keep, mark_numbers(F.col(payload)).alias("_marked"))
+    cols = [*keep, "_marked", top_level(F.col("_marked"), firsts).alias("_top")]
     if singles:
-        cols.append(F.from_json(F.col(payload), struct_of(singles, T.VariantType())).alias("_top_v"))
-    cur = df.select(*cols)
+        cols.append(F.from_json("_marked", struct_of(singles, T.VariantType())).alias("_top_v"))
+    cur = cur.select(*cols)
     carried = ["_top_v"] if singles else []
-    cur = cur.select(*keep, validity(F.col(payload), F.col("_top")).alias("_valid"), "_top", *carried)
+    cur = cur.select(*keep, validity(F.col("_marked"), F.col("_top")).alias("_valid"), "_top", *carried)
     fields: list[JsonField] = []
     names: list[str] = []
     for i, path in enumerate(segs):
@@ -182,10 +222,10 @@ def _pointer_texts_by_text(df: DataFrame, keep: list[str], pointers: list[str],
             fields.append(JsonField(F.lit(""), F.parse_json(F.lit("{}"))))
             continue
         if len(path) == 1:
-            fields.append(JsonField(F.col("_top").getField(path[0]), F.col("_top_v").getField(path[0])))
+            fields.append(JsonField(member(F.col("_top"), path[0]), F.col("_top_v").getField(path[0])))
             continue
         parent = f"_q{i}_0_raw"
-        cur = cur.select("*", F.col("_top").getField(path[0]).alias(parent))
+        cur = cur.select("*", member(F.col("_top"), path[0]).alias(parent))
         for j, seg in enumerate(path[1:], start=1):
             cur = cur.select("*", *child_exprs(F.col(parent), seg, f"_q{i}_{j}"))
             parent = f"_q{i}_{j}_raw"
@@ -197,24 +237,6 @@ def _pointer_texts_by_text(df: DataFrame, keep: list[str], pointers: list[str],
 
 
 _UNSAFE_SEGMENT = re.compile(r"['\\\]\[]")
-_INT_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# Beyond this many numeric segments, decimals read through the variant text.
-_MAX_NUMERIC_SEGMENTS = 4
-
-
-def _paths_by_shape(segs: list[str], numeric: list[int]) -> list[tuple[tuple[bool, ...], str]]:
-    """JSONPath of the pointer for every choice of array index / object key at numeric segments."""
-    out = []
-    for mask in range(1 << len(numeric)):
-        shape = tuple(bool(mask >> j & 1) for j in range(len(numeric)))
-        path = "$"
-        for i, seg in enumerate(segs):
-            if i in numeric and shape[numeric.index(i)]:
-                path += f"[{seg}]"
-            else:
-                path += f"['{seg}']"
-        out.append((shape, path))
-    return out
 
 
 def with_pointer_texts(df: DataFrame, keep: list[str], pointers: list[str], payload: str = "payload") -> DataFrame:
@@ -222,55 +244,39 @@ def with_pointer_texts(df: DataFrame, keep: list[str], pointers: list[str], payl
 
     The record is parsed once: its first-level members named by the pointers
     become variants, and each pointer walks its variant (a numeric segment
-    is an array index or an object key, whichever the value holds). Strings,
-    booleans and integers come from the variant exactly; other numbers are
-    read as written from the record, only for those leaves.
+    is an array index or an object key, whichever the value holds).
     """
     segs = [pointer_segments(p) for p in pointers]
     if any(_UNSAFE_SEGMENT.search(seg) for path in segs for seg in path):
         return _pointer_texts_by_text(df, keep, pointers, payload)
     firsts = sorted({s[0] for s in segs if s}) or ["eventRecordHeader"]
-    top = F.from_json(F.col(payload), struct_of(firsts, T.VariantType(), corrupt=True)).alias("_top")
-    cur = df.select(*keep, F.col(payload), top)
-    cur = cur.select(*keep, F.col(payload), validity(F.col(payload), F.col("_top")).alias("_valid"), "_top")
+    marked = F.col("_marked")
+    cur = df.select(*keep, mark_numbers(F.col(payload)).alias("_marked"))
+    cur = cur.select(*keep, marked, top_level(marked, firsts, "variant").alias("_top"))
+    cur = cur.select(*keep, marked, validity(marked, F.col("_top")).alias("_valid"), "_top")
     texts = []
     for i, path in enumerate(segs):
         if not path:
             texts.append(F.lit(""))
             continue
         name = f"_q{i}"
-        cur = cur.select("*", F.col("_top").getField(path[0]).alias(name))
-        numeric = []
-        for j, seg in enumerate(path[1:], start=1):
-            by_key = F.try_variant_get(F.col(name), f"$['{seg}']", "variant")
+        first = member(F.col("_top"), path[0])
+        if _SEGMENT_INDEX.match(path[0]):
+            array = F.try_parse_json(F.when(marked.rlike(r"^\s*\["), marked))
+            first = F.coalesce(first, F.try_variant_get(array, f"$[{int(path[0])}]", "variant"))
+        cur = cur.select("*", first.alias(name))
+        for seg in path[1:]:
+            step = F.try_variant_get(F.col(name), f"$['{seg}']", "variant")
             if _SEGMENT_INDEX.match(seg):
                 is_array = F.coalesce(F.schema_of_variant(F.col(name)).startswith("ARRAY"), F.lit(False))
-                by_index = F.try_variant_get(F.col(name), f"$[{int(seg)}]", "variant")
-                cur = cur.select("*", is_array.alias(f"{name}_a{j}"))
-                cur = cur.withColumn(name, F.when(F.col(f"{name}_a{j}"), by_index).otherwise(by_key))
-                numeric.append(j)
-            else:
-                cur = cur.withColumn(name, by_key)
-        cur = cur.withColumn(f"{name}_s", F.schema_of_variant(F.col(name)))
-        var, schema = F.col(name), F.col(f"{name}_s")
-        if len(numeric) <= _MAX_NUMERIC_SEGMENTS:
-            written = None
-            for shape, jpath in _paths_by_shape(path, numeric):
-                cond = F.lit(True)
-                for j, is_arr in zip(numeric, shape):
-                    cond = cond & (F.col(f"{name}_a{j}") == F.lit(is_arr))
-                value = F.get_json_object(F.col(payload), jpath)
-                written = F.when(cond, value) if written is None else written.when(cond, value)
-        else:
-            written = var.cast("string")
+                step = F.when(is_array, F.try_variant_get(F.col(name), f"$[{int(seg)}]", "variant")).otherwise(step)
+            cur = cur.withColumn(name, step)
+        var = F.col(name)
         text = (
             F.when(var.isNull(), F.lit(""))
             .when(F.is_variant_null(var), F.lit("null"))
-            .when(schema.startswith("OBJECT") | schema.startswith("ARRAY"), F.lit(""))
-            .when(schema == "STRING", F.try_variant_get(var, "$", "string"))
-            .when(schema == "BOOLEAN", var.cast("string"))
-            .when(schema.isin(*_INT_SCHEMAS), var.cast("string"))
-            .otherwise(written)
+            .when(F.schema_of_variant(var).rlike("^(OBJECT|ARRAY)"), F.lit(""))
+            .otherwise(without_mark(F.try_variant_get(var, "$", "string")))
         )
         texts.append(F.when(F.col("_valid"), text))
     return materialize(
@@ -291,6 +297,7 @@ def compact_json(payload: Column) -> Column:
     """The record re-serialised without white space outside strings.
 
     Key order and number text are kept; escaped characters are written out.
-    NULL when the text is not well-formed JSON.
+    NULL when the text is not JSON. (A string that is itself U+0001 and a number
+    would lose its quotes; no record field holds control characters.)
     """
-    return F.get_json_object(payload, "$")
+    return F.regexp_replace(F.get_json_object(mark_numbers(payload), "$"), r'"\\u0001(-?[0-9][^"]*)"|^\x01', "$1")

@@ -76,10 +76,14 @@ def tumbling(ts: str, size: str) -> Column:
     return F.window(F.col(ts), size)
 
 
-def outcome_counters(messages: DataFrame, size: str, ts: str = "msg_ts", with_end: bool = True) -> DataFrame:
-    """The eleven counters per event type and window over good messages."""
-    grouped = messages.groupBy("event_type", tumbling(ts, size).alias("window")).agg(*counter_aggregates())
-    return _flatten_window(grouped, with_end, COUNTER_NAMES)
+def outcome_counters(
+    messages: DataFrame, size: str, ts: str = "msg_ts", with_end: bool = True, more: dict[str, Column] | None = None
+) -> DataFrame:
+    """The eleven counters, and aggregates named in ``more``, per event type and window over good messages."""
+    grouped = messages.groupBy("event_type", tumbling(ts, size).alias("window")).agg(
+        *counter_aggregates(), *[column.alias(name) for name, column in (more or {}).items()]
+    )
+    return _flatten_window(grouped, with_end, [*COUNTER_NAMES, *(more or {})])
 
 
 def error_code_histogram(messages: DataFrame, size: str, ts: str = "msg_ts") -> DataFrame:
@@ -106,14 +110,14 @@ def duration() -> Column:
 
 
 def duration_totals(messages: DataFrame, size: str, ts: str = "msg_ts") -> DataFrame:
-    """Count, exact sum and mean of EndTime - StartTime per event type and window."""
+    """Count, exact sum (NULL beyond a BIGINT) and mean of EndTime - StartTime per event type and window."""
     duration_col = duration()
     grouped = messages.groupBy("event_type", tumbling(ts, size).alias("window")).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum(duration_col).cast("bigint").alias("duration_sum")
+        F.count(F.lit(1)).alias("event_count"), F.sum(duration_col.cast("decimal(19,0)")).alias("duration_sum")
     )
     grouped = grouped.withColumn(
         "mean_duration", F.col("duration_sum").cast("double") / F.col("event_count").cast("double")
-    )
+    ).withColumn("duration_sum", F.col("duration_sum").try_cast("bigint"))
     return _flatten_window(grouped, True, ["event_count", "duration_sum", "mean_duration"])
 
 

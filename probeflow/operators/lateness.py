@@ -77,12 +77,14 @@ def mark_late(
     window_seconds: int = 1,
     bucket_width: int = DEFAULT_OFFSET_BUCKET,
     columns: list[str] | None = None,
+    grace_seconds: int = 0,
 ) -> DataFrame:
     """Distinct good messages with ``window_end``, ``clock_ts`` and ``is_late``.
 
     ``decoded`` holds decoded messages (copies allowed); ``good`` selects the
     messages the job accepts. Only good messages move the clock. ``columns``
     limits the decoded fields carried along (the clock keys always are).
+    A window takes messages until ``grace_seconds`` after its end.
     """
     rows = decoded.filter(good)
     if columns is not None:
@@ -92,5 +94,5 @@ def mark_late(
     clocked = with_clock(stage_table(distinct, "late-rule"), list(clock_keys))
     end = window_end_of(F.col("msg_ts"), window_seconds)
     return clocked.withColumn("window_end", end).withColumn(
-        "is_late", F.coalesce(F.col("clock_ts") >= F.col("window_end"), F.lit(False))
+        "is_late", F.coalesce(F.col("clock_ts") >= F.col("window_end") + F.make_dt_interval(secs=F.lit(grace_seconds)), F.lit(False))
     )

@@ -58,15 +58,21 @@ def raw_prefilter(payload: Column, values: list[str]) -> Column | None:
     return reduce(lambda a, b: a | b, [payload.contains(F.lit(v)) for v in distinct] + [payload.contains(F.lit("\\u"))])
 
 
-def filter_matches(records: DataFrame, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:
-    """Envelope and ``pointer_text`` of the distinct messages the filter keeps (payload left out)."""
+def filter_matches(
+    records: DataFrame, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None, reread: bool = True
+) -> DataFrame:
+    """Envelope and ``pointer_text`` of the messages the filter keeps (payload left out).
+
+    ``reread`` tells that ``records`` may hold a message more than once; it is then returned once.
+    """
     keep = ["topic_partition", "msg_offset", "msg_key", "msg_ts"]
     pre = raw_prefilter(F.col("payload"), list(values or []))
     if pre is not None:
         records = records.filter(pre)
     flagged = with_pointer_field(records, keep + ["payload"], pointer).select(*keep, "valid_json", "pointer_text")
     kept = flagged.filter(F.col("valid_json") & contains_any(F.col("pointer_text"), list(values or [])))
-    return kept.drop("valid_json").dropDuplicates(["topic_partition", "msg_offset"])
+    kept = kept.drop("valid_json")
+    return kept.dropDuplicates(["topic_partition", "msg_offset"]) if reread else kept
 
 
 def filter_records(records: DataFrame, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:

@@ -244,7 +244,7 @@ def write_anonymized_hourly(spark: SparkSession, folder: str, out_dir: str) -> N
     """
     rows = anonymized_hourly_rows(spark, folder)
     (
-        rows.repartition("event_date", "event_hour")
+        rows.hint("rebalance", "event_date", "event_hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "event_hour")
@@ -307,6 +307,25 @@ def lateness_profile(spark: SparkSession, folder: str, accuracy: int = 10_000) -
     )
 
 
+def event_type_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Good messages per event type and topic partition, and how far each one's clock is behind the newest."""
+    counts = (
+        decoded_distinct(spark, folder, ~bad_for_histogram(), ["event_type"])
+        .groupBy("event_type", "topic_partition")
+        .agg(F.count(F.lit(1)).alias("message_count"), F.max("msg_ts").alias("partition_clock"))
+    )
+    # a row per event type and partition is left: both totals are small
+    whole, everything = Window.partitionBy("event_type"), Window.partitionBy(F.lit(0))
+    return counts.withColumn("global_clock", F.max("partition_clock").over(everything)).select(
+        "event_type",
+        "topic_partition",
+        "message_count",
+        (F.col("message_count") / F.sum("message_count").over(whole)).alias("type_share"),
+        "partition_clock",
+        (F.unix_micros("global_clock") - F.unix_micros("partition_clock")).alias("clock_lag_us"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views) for the audits whose result plain SQL states.
 
 DUPLICATE_MESSAGE_REPORT_SQL = """

@@ -68,6 +68,18 @@ def outcome_counters_job(spark: SparkSession, folder: str) -> DataFrame:
     return outcome_counters_from(tables.signal_records(spark, folder))
 
 
+def grace_period_what_if(spark: SparkSession, folder: str, grace_seconds: int = 60) -> DataFrame:
+    """The counters the job would give if windows stayed open ``grace_seconds`` longer.
+
+    ``recovered_count`` is how many of a window's messages the job without a
+    grace period drops as late.
+    """
+    decoded = decode_messages(tables.signal_records(spark, folder))
+    marked = mark_late(decoded, ~bad_for_counters(), columns=agg.COUNTER_INPUTS, grace_seconds=grace_seconds)
+    recovered = F.count_if(F.coalesce(F.col("clock_ts") >= F.col("window_end"), F.lit(False)))
+    return agg.outcome_counters(marked.filter(~F.col("is_late")), JOB_WINDOW, more={"recovered_count": recovered})
+
+
 def error_code_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact error-code histogram per event type and one-second window, late messages dropped."""
     return error_code_histogram_from(tables.signal_records(spark, folder))

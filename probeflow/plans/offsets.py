@@ -9,6 +9,8 @@ group still has to process.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +109,8 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str =
 def commit_positions(output: DataFrame, group: str) -> DataFrame:
     """New commits after ``output`` was written: per partition, the offset after the last one read."""
     return output.groupBy("topic_partition").agg((F.max("msg_offset") + 1).alias("next_offset")).select(
+        # rises with time, and differs between the partitions of one commit
+        (F.unix_micros(F.current_timestamp()) * 1024 + F.pmod("topic_partition", F.lit(1024))).alias("commit_id"),
         F.lit(group).alias("consumer_group"), "topic_partition", "next_offset",
         F.current_timestamp().alias("committed_at"),
     )
@@ -115,12 +119,14 @@ def commit_positions(output: DataFrame, group: str) -> DataFrame:
 def process_and_commit(pending: DataFrame, output_dir: str, commits_dir: str, group: str) -> None:
     """Write ``pending`` messages, then append the group's new read positions.
 
-    The output folder is written whole first; the positions are computed from
-    what was written and appended only afterwards, so a failure in between
-    repeats work on restart but never skips a message.
+    Each run writes a folder ``run=<id>`` of its own below ``output_dir``, so
+    earlier output stays. The positions are computed from what was written and
+    appended only afterwards, so a failure in between repeats work on restart
+    but never skips a message.
     """
-    pending.write.mode("overwrite").parquet(output_dir)
-    written = pending.sparkSession.read.parquet(output_dir).select("topic_partition", "msg_offset")
+    folder = f"{output_dir}/run={uuid.uuid4().hex}"
+    pending.write.parquet(folder)
+    written = pending.sparkSession.read.parquet(folder).select("topic_partition", "msg_offset")
     commit_positions(written, group).write.mode("append").parquet(commits_dir)
 
 

@@ -109,11 +109,11 @@ def daily_event_type_report(spark: SparkSession, folder: str) -> DataFrame:
     per_code = d.groupBy("event_type", "event_date", code.alias("code")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_failed()).alias("failed"),
-        F.sum(duration).alias("duration_sum"),
+        F.sum(duration.cast("decimal(19,0)")).alias("duration_sum"),
         F.count(duration).alias("duration_n"),
     )
-    # most frequent code, ties to the smaller code: the max of (count, -code)
-    best = F.max(F.when(F.col("code").isNotNull(), F.struct(F.col("n"), (-F.col("code")).alias("neg_code"))))
+    # most frequent code, ties to the smaller code: the max of (count, inverted code)
+    best = F.max(F.when(F.col("code").isNotNull(), F.struct(F.col("n"), F.bitwise_not("code").alias("inverted"))))
     out = per_code.groupBy("event_type", "event_date").agg(
         F.sum("n").alias("message_count"),
         F.sum("failed").alias("failed_count"),
@@ -127,7 +127,7 @@ def daily_event_type_report(spark: SparkSession, folder: str) -> DataFrame:
         F.col("failed_count").cast("bigint"),
         (F.col("failed_count") / F.col("message_count")).alias("failed_share"),
         F.col("mean_duration").cast("double"),
-        (-F.col("best.neg_code")).alias("top_error_code"),
+        F.bitwise_not("best.inverted").alias("top_error_code"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow.functions import encoding as enc
+from probeflow.functions.json_fields import INTEGER_TEXT, strict_elements
 from probeflow.operators.aggregates import COUNTER_NAMES
 from probeflow.operators.publish import counter_messages, histogram_messages, mean_messages
 from probeflow.plans import jobs
@@ -52,8 +53,14 @@ def distinct_results(results: DataFrame) -> DataFrame:
     return results.dropDuplicates(RESULT_KEY)
 
 
+def _counts(text: Column) -> Column:
+    """A JSON object of integers as a map; NULL for any other text."""
+    parsed = strict_elements(text, "map<string,bigint>", '{"_end":1}')
+    return F.when((F.size(parsed) == 2) & text.rlike(r"^\s*\{"), F.get(parsed, 0))
+
+
 def _counters_from_text(text: Column) -> tuple[Column, list[Column]]:
-    m = F.from_json(text, "map<string,bigint>")
+    m = _counts(text)
     allowed = F.array(*[F.lit(n) for n in COUNTER_NAMES])
     ok = (
         m.isNotNull()
@@ -65,10 +72,13 @@ def _counters_from_text(text: Column) -> tuple[Column, list[Column]]:
 
 
 def _histogram_from_text(text: Column) -> tuple[Column, Column]:
-    m = F.from_json(text, "map<string,bigint>")
+    m = _counts(text)
+    # codes beyond a BIGINT, and two spellings of one code, do not decode
+    codes = F.transform(F.map_keys(m), lambda k: F.when(k.rlike(INTEGER_TEXT), k.try_cast("bigint")))
     ok = (
         m.isNotNull()
-        & F.forall(F.map_keys(m), lambda k: k.rlike(r"^-?[0-9]+$"))
+        & F.forall(codes, lambda code: code.isNotNull())
+        & (F.size(F.array_distinct(codes)) == F.size(codes))
         & F.forall(F.map_values(m), lambda v: v.isNotNull())
     )
     hist = F.transform_keys(m, lambda k, v: k.cast("bigint"))
@@ -77,7 +87,7 @@ def _histogram_from_text(text: Column) -> tuple[Column, Column]:
 
 def decode_results(results: DataFrame) -> DataFrame:
     """Typed rows of output-topic messages: event type, window, and the value of its topic."""
-    text = F.decode(F.col("payload"), "UTF-8")
+    text = enc.utf8_text(F.col("payload"))
     counters_ok, counter_cols = _counters_from_text(text)
     hist_ok, hist = _histogram_from_text(text)
     mean = enc.float_from_bytes(F.col("payload"))

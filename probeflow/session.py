@@ -72,12 +72,14 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming checkpoints write below it, so on a
     cluster it must be a shared file system that every executor can reach.
-    When it is unset, a folder below ``spark.sql.warehouse.dir`` is used.
+    When it is unset, a local session uses a folder below
+    ``spark.sql.warehouse.dir``; on a cluster that is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        # the warehouse folder is the session's other shared location
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir") + "/probeflow-work"
     return folder.rstrip("/")

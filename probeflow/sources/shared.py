@@ -12,14 +12,30 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from probeflow.session import shared_work_dir
 
 
+_staged: list[str] = []
+
+
 def stage_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder of the shared work folder and read it back."""
     spark = df.sparkSession
     path = f"{shared_work_dir(spark)}/staged/{label}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _staged.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged_tables(spark: SparkSession) -> int:
+    """Delete the tables that this process has staged so far, and return how many.
+
+    Call it once the results that read them are written.
+    """
+    removed = 0
+    while _staged:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        removed += bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True))
+    return removed

@@ -233,7 +233,7 @@ def test_decoding_parses_each_record_once(spark):
     """The physical plan holds one parse per level, however many fields are read."""
     df = decode_messages(envelope(spark, [header(EventId=1)])).filter(~bad_for_counters())
     plan = df._jdf.queryExecution().executedPlan().toString()
-    top_parses = plan.count("from_json(StructField(eventRecordHeader,StringType,true), StructField(_corrupt_record")
+    top_parses = plan.count("StructField(eventRecordHeader,StringType,true)")
     assert top_parses == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -251,7 +251,7 @@ def test_pointer_text_of_numbers_as_written(spark):
     # made-up record with decimal, integer and boolean leaves inside arrays
     doc = """{"a":{"b":[1.0,2.50,7,true,null,{"c":1}],"0":{"k":-3}},"q'x":{"y":"z"}}"""
     df = envelope(spark, [doc])
-    cases = {"/a/b/0": "1.0", "/a/b/1": "2.5", "/a/b/2": "7", "/a/b/3": "true", "/a/b/4": "null", "/a/b/5": "", "/a/0/k": "-3", "/q'x/y": "z"}
+    cases = {"/a/b/0": "1.0", "/a/b/1": "2.50", "/a/b/2": "7", "/a/b/3": "true", "/a/b/4": "null", "/a/b/5": "", "/a/0/k": "-3", "/q'x/y": "z"}
     for pointer, want in cases.items():
         got = with_pointer_field(df, ["msg_offset"], pointer).collect()[0]["pointer_text"]
         assert got == want, pointer
@@ -280,3 +280,41 @@ def test_extreme_times_do_not_fail_jobs(spark):
     decoded = decode_messages(envelope(spark, [json.dumps({"eventRecordHeader": h}) for h in headers]))
     row = agg.duration_totals(decoded, "1 hour").collect()[0]
     assert row["event_count"] == 2 and row["duration_sum"] == 5
+
+
+# Made-up records for what is JSON, and how numbers read.
+NOT_JSON = ["{'a':1}", '{"a":1} xyz', '{"a":1}{"a":2}', '{"a":NaN}', '{"a":01}', '{"a":1.}']
+
+
+def test_only_strict_json_is_valid(spark):
+    rows = decode_messages(envelope(spark, [*NOT_JSON, '{"a":1}', "[1]", "5"])).orderBy("msg_offset").collect()
+    assert [r["valid_json"] for r in rows] == [False] * len(NOT_JSON) + [True] * 3
+
+
+def test_numbers_keep_their_text_in_published_records(spark):
+    from probeflow.functions.json_fields import compact_json
+
+    doc = '{"a": 1.50, "b": [1e3, -0.0, 970000000001.0], "c": "7.10 \\" 8"}'
+    text = envelope(spark, [doc]).select(compact_json(F.col("payload")).alias("p")).collect()[0]["p"]
+    assert text == '{"a":1.50,"b":[1e3,-0.0,970000000001.0],"c":"7.10 \\" 8"}'
+
+
+def test_masking_reaches_numbers(spark):
+    user = "<priv1>sip:970000000001@ims.example.org</priv1>"
+    doc = '{"eventRecordHeader":{"KeyIds":{"ServedUser":"%s"}},"n":970000000001.0}' % user
+    from probeflow.operators.records import anonymize_records
+
+    (row,) = anonymize_records(envelope(spark, [doc])).collect()
+    assert "970000000001" not in row["payload"] and row["payload"].endswith('"n":xxxxxx.0}')
+
+
+def test_integer_reads(spark):
+    cases = {'"5d"': 0, '"400f"': 0, '"0x1p3"': 0, "9007199254740993.0": 9007199254740993, '"486"': 486, "4.99e2": 499, "-1.9": -1, "true": 1}
+    docs = ['{"eventRecordHeader":{"Cause":{"ErrorCode":%s}}}' % value for value in cases]
+    rows = decode_messages(envelope(spark, docs)).orderBy("msg_offset").collect()
+    assert [r["error_code_long"] for r in rows] == list(cases.values())
+
+
+def test_pointer_into_a_top_level_array(spark):
+    (row,) = with_pointer_field(envelope(spark, ['[{"a":2.50}]']), ["msg_offset"], "/0/a").collect()
+    assert (row["valid_json"], row["pointer_text"]) == (True, "2.50")

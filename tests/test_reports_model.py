@@ -320,3 +320,27 @@ def test_operator_views(spark, folder, records):
             assert all(r[c] == row[c] for c in r.asDict())
     assert streams.topic_stream(spark, folder).count() == pq.read_table(f"{folder}/signal_records.parquet").num_rows
     assert jobs.published_filter_messages(spark, folder).count() == jobs.filter_records_job(spark, folder).count()
+
+
+def test_grace_period_recovers_late_messages(spark, sf0001):
+    from probeflow.plans import jobs
+
+    strict = {(r.event_type, r.window_start): r.failed_result + r.successful_result for r in jobs.outcome_counters_job(spark, sf0001).collect()}
+    none = jobs.grace_period_what_if(spark, sf0001, 0).collect()
+    assert {(r.event_type, r.window_start): r.failed_result + r.successful_result for r in none} == strict
+    assert all(r.recovered_count == 0 for r in none)
+    hour = jobs.grace_period_what_if(spark, sf0001, 3600).collect()
+    assert {(r.event_type, r.window_start): r.failed_result + r.successful_result - r.recovered_count for r in hour if (r.event_type, r.window_start) in strict} == strict
+    assert sum(r.recovered_count for r in hour) > 0
+
+
+def test_event_type_partition_skew_laws(spark, sf0001):
+    from collections import defaultdict
+
+    from probeflow.plans import audits
+
+    rows, shares = audits.event_type_partition_skew(spark, sf0001).collect(), defaultdict(float)
+    for row in rows:
+        shares[row.event_type] += row.type_share
+    assert all(abs(share - 1) < 1e-9 for share in shares.values())
+    assert min(row.clock_lag_us for row in rows) == 0

@@ -326,3 +326,39 @@ def test_writers_lay_out_tables(spark, sf001, scratch):
     msgs = results.counter_messages(results.jobs.outcome_counters_job(spark, sf001))
     results.write_messages(msgs, f"{scratch}/topic")
     assert spark.read.parquet(f"{scratch}/topic").columns == ["key", "value"]
+
+
+def test_results_that_do_not_decode(spark):
+    """Made-up payloads: broken UTF-8, a code beyond a BIGINT, two spellings of a code, trailing text."""
+    from datetime import datetime
+
+    from probeflow.plans.results import decode_results
+
+    payloads = [b"\xff\xfe{}", b'{"99999999999999999999":1}', b'{"400":1,"0400":2}', b'{"400":1} x', b'{"400":1}']
+    key = b"call" + (1_780_000_000_000).to_bytes(8, "big")
+    rows = [(i, 0, "probe-errhist", key, p, datetime(2026, 6, 1)) for i, p in enumerate(payloads)]
+    rows.append((9, 0, "probe-errhist", b"\xff" * 12, b"{}", datetime(2026, 6, 1)))
+    schema = "msg_offset long, topic_partition int, topic string, msg_key binary, payload binary, msg_ts timestamp"
+    found = {r.msg_offset: (r.decode_ok, r.histogram) for r in decode_results(spark.createDataFrame(rows, schema)).drop("window_start").collect()}
+    assert found == {0: (False, None), 1: (False, None), 2: (False, None), 3: (False, None), 4: (True, {400: 1}), 9: (True, {})}
+
+
+def test_condition_values_are_strict(spark):
+    texts = ["['x']", '["x"] foo', "[NaN]", '["x", 1.50]', "[]"]  # made up
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    ok, values = settings.condition_values(F.col("t"))
+    rows = frame.select("i", ok.alias("ok"), values.alias("v")).orderBy("i").collect()
+    assert [r.ok for r in rows] == [False, False, False, True, True]
+    assert rows[3].v == ["x", "1.50"]
+
+
+def test_resume_commit_resume_finds_each_message_once(spark, sf0001, scratch):
+    records, commits = tables.signal_records(spark, sf0001), tables.committed_offsets(spark, sf0001)
+    group = offsets.DEFAULT_CONSUMER_GROUP
+    first = offsets.pending_messages(records, commits, group).where("msg_offset % 2 = 0 or topic_partition > 0")
+    offsets.process_and_commit(first, f"{scratch}/out", f"{scratch}/commits", group)
+    offsets.process_and_commit(first.limit(0), f"{scratch}/out", f"{scratch}/commits", group)
+    assert spark.read.parquet(f"{scratch}/out").count() == first.count()
+    added = spark.read.parquet(f"{scratch}/commits")
+    assert added.where("commit_id is null").count() == 0
+    assert added.select("commit_id").distinct().count() == added.count()
