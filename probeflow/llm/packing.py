@@ -62,18 +62,23 @@ class WordTokens(dict):
 
     def _clear(self) -> None:
         self.clear()
+        self.pieces: dict[str, list[int]] = {}  # of words in lower case, without punctuation
         self.ids = array("I")
         self.starts = array("q", [0])
 
     def _encode(self, word: str) -> list[int]:
         # plain printable Latin words need no normaliser: lower case is all it would do
         if word.isprintable() and max(word) < "ɐ" and "<|" not in word:
-            pieces = _SPLIT.findall(word.lower())
-            if not word.isascii():
-                pieces = [piece.encode().decode("latin-1").translate(self.letters) for piece in pieces]
-            return [token.id for piece in pieces for token in self.tokenizer.model.tokenize(piece)]
+            lower = word.lower()
+            pieces = [lower] if lower.isalpha() else _SPLIT.findall(lower)
+            return [token for piece in pieces for token in self.pieces.get(piece) or self._encode_piece(piece)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def _encode_piece(self, piece: str) -> list[int]:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        self.pieces[piece] = ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return ids
+
     def __missing__(self, word: str) -> int:
         if word:
             self.ids.extend(self._encode(word))
