@@ -18,13 +18,14 @@ from probeflow.llm.packing import TOKENIZER_FILE, pack_best_fit, tokenized_piece
 from probeflow.llm.repeated_text import without_repeated_text
 from probeflow.sources.shared import stage_table
 
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those that look like no language of the corpus."""
+    """Drop documents in no language: those without a letter.
+
+    A low score alone is no reason to drop one; texts that repeat a single word have it too.
+    """
     found = identify_languages(docs, fit_languages(docs))
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)).select("doc_id").distinct()
+    rejected = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
