@@ -11,8 +11,11 @@
    Each bucket links its members to its smallest one, so the number of
    candidate pairs is linear in the bucket. The exact similarity of the full
    sets decides each link, and union-find joins linked classes.
-4. Where a bucket still holds several components, the pairs across them are
-   verified too. Pairs inside a component are never formed.
+4. Where a bucket still holds several components, pairs across them are
+   verified too, if a link is possible at all. What the bucket's smallest member
+   ``p`` has in common with both sets tells: unless they share a shingle that
+   ``p`` lacks, they have no more in common than each has with ``p``. So the many
+   loosely edited copies of one text are not compared with each other.
 
 A link of similarity ``s`` is missed only if no band agrees, with probability
 ``(1 - s**rows)**bands``: below one in 10 million at 0.85 (6 rows, 32 bands).
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow.llm.components import connected_components
@@ -153,8 +156,11 @@ def _place():
     return F.expr(_PLACE)
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+def _compared(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of the pairs ``(a, b)`` compared.
+
+    Adds ``common`` and ``total`` (shingles in both sets, and the sum of their
+    sizes) and ``rest`` (31 bits of each shingle of ``b`` that ``a`` lacks).
 
     Texts are read where they lie: a bit filter of fixed size picks those that
     may be in a pair, and only their sets are shuffled.
@@ -166,8 +172,14 @@ def _verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
     joined = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"
     )
-    common = joined.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("total"), F.size(F.array_intersect("set_a", "set_b")).alias("common"))
-    return common.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
+    rest = F.transform(F.array_except("set_b", "set_a"), lambda shingle: shingle.bitwiseAND(0x7FFFFFFF).cast("int"))
+    found = joined.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("total"), F.size("set_b").alias("size"), rest.alias("rest"))
+    return found.select("a", "b", "total", (F.col("size") - F.size("rest")).alias("common"), "rest")
+
+
+def _similar(common: Column, total: Column, percent: int) -> Column:
+    """Sets of ``total`` shingles together, ``common`` of them in both, are similar enough."""
+    return common * 100 >= (total - common) * percent
 
 
 def _alike_in_size(one: str, other: str, percent: int):
@@ -200,23 +212,24 @@ def near_duplicate_groups(
     keyed = firsts.select(F.explode("bands").alias("bucket"), "id", "n_shingles")
     buckets = (
         keyed.groupBy("bucket")
-        .agg(F.min(F.struct("id", "n_shingles")).alias("pivot"), F.max("id").alias("last"))
-        .where("pivot.id < last")
-        .select("bucket", F.col("pivot.id").alias("pivot"), F.col("pivot.n_shingles").alias("pivot_size"))
+        .agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+        .where("pivot < last")
+        .select("bucket", "pivot")
     )
     members = stage_table(keyed.join(buckets, "bucket"), "buckets")
     stars = stage_table(
-        members.where((F.col("id") != F.col("pivot")) & _alike_in_size("n_shingles", "pivot_size", percent))
+        members.where("id != pivot")
         .select(F.col("pivot").alias("a"), F.col("id").alias("b"))
         .distinct(),
         "pairs",
     )
-    links = stage_table(_verified(texts, stars, width, percent), "links")
-    groups = connected_components(links)
-    across = _pairs_across(members, firsts.select("id", "bands"), groups, percent).join(stars, ["a", "b"], "left_anti")
+    compared = stage_table(_compared(texts, stars, width), "compared")
+    similar = _similar(F.col("common"), F.col("total"), percent)
+    groups = connected_components(compared.where(similar).select("a", "b"))
+    across = _pairs_across(members, firsts.select("id", "bands"), compared, groups, percent).join(stars, ["a", "b"], "left_anti")
     across = stage_table(across, "pairs")
     if across.take(1):
-        more = _verified(texts, across, width, percent)
+        more = _compared(texts, across, width).where(similar).select("a", "b")
         groups = connected_components(groups.select("id", "component_id").union(more))
     found = (
         features.join(classes, ["set_a", "set_b"], "left")
@@ -232,27 +245,39 @@ def near_duplicate_groups(
     )
 
 
-def _pairs_across(members: DataFrame, bands: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but not yet a component.
+def _pairs_across(members: DataFrame, bands: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but not yet a component, and may be linked.
 
     The bucket's largest component is paired only with the members outside it,
     and a pair that shares several buckets is formed in the first of them.
     """
     labelled = members.join(groups, "id", "left").select(
-        "bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        "bucket", "pivot", "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
     sizes = labelled.groupBy("bucket", "component_id").agg(F.count("*").alias("size"))
     homes = sizes.groupBy("bucket").agg(F.max_by("component_id", F.struct("size", "component_id")).alias("home"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = stage_table(labelled.join(homes.select("bucket", "home"), "bucket").join(bands, "id"), "mixed-buckets")
+    with_pivot = compared.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "common", "rest")
+    # the pivot itself is in no pair: it has all its shingles in common with itself
+    mixed = stage_table(
+        labelled.join(homes.select("bucket", "home"), "bucket").join(bands, "id").join(with_pivot, ["pivot", "id"], "left")
+        .withColumn("common", F.coalesce("common", "n_shingles"))
+        .withColumn("rest", F.coalesce("rest", F.array().cast("array<int>"))),
+        "mixed-buckets",
+    )
     outside = mixed.where("component_id != home").select(
-        "bucket", F.col("id").alias("x"), F.col("n_shingles").alias("x_size"), F.col("component_id").alias("x_component"), F.col("bands").alias("x_bands")
+        "bucket", *[F.col(name).alias(f"x_{name}") for name in ("id", "n_shingles", "component_id", "bands", "common", "rest")]
     )
+    total = F.col("n_shingles") + F.col("x_n_shingles")
+    through_pivot = F.least("common", "x_common")
+    beside_pivot = F.least(F.size("rest"), F.size("x_rest"))
     return (
         mixed.join(outside, "bucket")
-        .where("component_id != x_component and (component_id = home or id < x)")
-        .where(_alike_in_size("n_shingles", "x_size", percent))
+        .where("component_id != x_component_id and (component_id = home or id < x_id)")
+        .where(_alike_in_size("n_shingles", "x_n_shingles", percent))
+        .where(_similar(through_pivot + beside_pivot, total, percent))
         .where("array_intersect(bands, x_bands)[0] = bucket")
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
+        .where(_similar(through_pivot, total, percent) | F.arrays_overlap("rest", "x_rest"))
+        .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b"))
         .distinct()
     )
 

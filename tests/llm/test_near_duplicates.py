@@ -55,6 +55,25 @@ def test_equals_a_comparison_of_all_pairs(spark, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == brute_force(docs, width, percent)
 
 
+def test_links_that_bypass_the_smallest_document(spark):
+    rng = random.Random(11)
+    word = lambda: f"w{rng.randrange(5000)}"
+    base = [word() for _ in range(120)]
+    longer = [*base, *[word() for _ in range(25)]]
+    variants = [longer, base, [*base[:90], *[word() for _ in range(25)]], base[:95]]  # cut short, and with another end
+    docs = [" ".join(longer)]
+    for variant in variants * 12:
+        words = list(variant)
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = word()
+        docs.append(" ".join(words))
+    docs = list(enumerate(docs))
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), 3, 85)
+    expected = brute_force(docs, 3, 85)
+    assert len({component for _, component, _ in expected.values()}) > 1
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(5)
     pool = rng.integers(0, 1 << 63, 700, dtype=np.uint64)
