@@ -93,12 +93,16 @@ def resume_points(commits: DataFrame, group: str) -> DataFrame:
 def pending_messages(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Distinct messages at or after the group's resume point in their partition.
 
-    Partitions without a commit by the group are read from their start.
+    Partitions without a commit by the group are read from their start. The
+    resume points, one per topic partition, become a filter of the scan, so
+    files and row groups that the group has processed are not read.
     """
-    points = resume_points(commits, group)
-    joined = records.join(points, "topic_partition", "left")
-    pending = joined.filter(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
-    return pending.select(*tables.ENVELOPE_COLUMNS).dropDuplicates(["topic_partition", "msg_offset"])
+    points = [p for p in resume_points(commits, group).collect() if None not in p]
+    partition = F.col("topic_partition")
+    unread = partition.isNull() | ~partition.isin([p["topic_partition"] for p in points])
+    for p in points:
+        unread |= (partition == p["topic_partition"]) & (F.col("msg_offset") >= p["next_offset"])
+    return records.filter(unread).select(*tables.ENVELOPE_COLUMNS).dropDuplicates(["topic_partition", "msg_offset"])
 
 
 def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str = DEFAULT_CONSUMER_GROUP) -> DataFrame:

@@ -29,23 +29,28 @@ def _conditions(spark: SparkSession, folder: str) -> list[tuple[str, str, list[s
     return sorted((r["deployment"], r["pointer"], list(r["vals"])) for r in rows)
 
 
-def route_messages(records: DataFrame, conditions: list[tuple[str, str, list[str]]]) -> DataFrame:
-    """One row per (deployment, distinct message) whose pointer text contains a value of the deployment."""
+def route_messages(records: DataFrame, conditions: list[tuple[str, str, list[str]]], columns: list[str] = MESSAGE_KEY) -> DataFrame:
+    """One row per (deployment, distinct message) whose pointer text contains a value of the deployment.
+
+    Messages are matched where they are read; only matching ones, with
+    ``columns``, are shuffled to drop re-read copies.
+    """
     pointers = sorted({p for _, p, _ in conditions})
     index = {p: i for i, p in enumerate(pointers)}
-    texts = with_pointer_texts(records, MESSAGE_KEY, pointers) if pointers else records.select(
-        *MESSAGE_KEY, F.lit(True).alias("valid_json")
+    texts = with_pointer_texts(records, columns, pointers) if pointers else records.select(
+        *columns, F.lit(True).alias("valid_json")
     )
-    texts = texts.filter(F.col("valid_json")).dropDuplicates(MESSAGE_KEY)
+    texts = texts.filter(F.col("valid_json"))
     matches = []
     for deployment, pointer, values in conditions:
         text = F.col(f"pointer_text_{index[pointer]}")
         hit = F.exists(F.array(*[F.lit(v) for v in values]), lambda v: text.contains(v)) if values else F.lit(False)
         matches.append(F.when(hit, F.lit(deployment)))
-    routed = texts.select(*MESSAGE_KEY, F.array_compact(F.array(*matches)).alias("deployments")) if matches else texts.select(
-        *MESSAGE_KEY, F.array().cast("array<string>").alias("deployments")
+    routed = texts.select(*columns, F.array_compact(F.array(*matches)).alias("deployments")) if matches else texts.select(
+        *columns, F.array().cast("array<string>").alias("deployments")
     )
-    return routed.select(F.explode("deployments").alias("deployment"), *MESSAGE_KEY)
+    matched = routed.filter(F.size("deployments") > 0).dropDuplicates(MESSAGE_KEY)
+    return matched.select(F.explode("deployments").alias("deployment"), *columns)
 
 
 def multi_condition_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +72,5 @@ def condition_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_routes(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Publish each deployment's matching messages to its own output folder (partition by deployment)."""
-    routes = multi_condition_routing(spark, folder)
-    records = tables.signal_records(spark, folder).dropDuplicates(MESSAGE_KEY)
-    routes.join(records, MESSAGE_KEY).write.mode("overwrite").partitionBy("deployment").parquet(out_dir)
+    routes = route_messages(tables.signal_records(spark, folder), _conditions(spark, folder), tables.ENVELOPE_COLUMNS)
+    routes.write.mode("overwrite").partitionBy("deployment").parquet(out_dir)

@@ -85,18 +85,18 @@ def signal_records_stream(spark: SparkSession, folder: str, max_files_per_trigge
     return reader.option("pathGlobFilter", "signal_records*.parquet").parquet(folder)
 
 
-def kafka_signal_records_stream(spark: SparkSession, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> DataFrame:
-    """The signalling topic read from Kafka, in the envelope of the stored dump."""
+def kafka_signal_records_stream(spark: SparkSession, topic: str, options: dict[str, str]) -> DataFrame:
+    """The signalling topic read from Kafka, in the envelope of the stored dump.
+
+    ``options`` are the client's, ``kafka.bootstrap.servers`` among them.
+    """
     apply_required_conf(spark)
     reader = (
         spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
     )
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load().select(
+    return reader.options(**options).load().select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),

@@ -86,3 +86,35 @@ def test_write_quarantine_keeps_raw_payloads(spark, sf001, scratch):
     rows = spark.read.parquet(out).collect()
     assert len(rows) == audits.quarantine_bad_records(spark, sf001).count()
     assert any(r["payload"] is None or r["payload"] == "" for r in rows)
+
+
+@pytest.mark.parametrize("job", settings.OPERATION_TYPES)
+def test_deployment_runs_from_source_to_sink(spark, sf0001, scratch, job):
+    deployment = configured.JobSettings(
+        "made-up", job, "broker:9093", 1, jobs.DEFAULT_FILTER_POINTER, jobs.DEFAULT_FILTER_VALUES, 100, tls_enable=True
+    )
+    given = []
+
+    def source(options):
+        given.append(options)
+        return tables.signal_records_stream(spark, sf0001)
+
+    def sink(messages, options):
+        given.append(options)
+        return messages.writeStream.format("parquet").option("path", f"{scratch}/topic")
+
+    for query in configured.run_deployment(spark, deployment, f"{scratch}/work", source, sink, "/made-up/trust.jks", "made-up", available_now=True):
+        query.awaitTermination()
+    client = {
+        "kafka.bootstrap.servers": "broker:9093",
+        "kafka.security.protocol": "SSL",
+        "kafka.ssl.truststore.location": "/made-up/trust.jks",
+        "kafka.ssl.truststore.password": "made-up",
+    }
+    assert given == [client, client]
+    published = spark.read.parquet(f"{scratch}/topic")
+    assert published.columns == ["key", "value"]
+    if job in ("FILTER", "ANONYMIZATION"):
+        assert _pairs(published) == _pairs(jobs.output_messages(tables.signal_records(spark, sf0001), job))
+    else:
+        assert published.count() == spark.read.parquet(f"{scratch}/work/output").count() > 0
