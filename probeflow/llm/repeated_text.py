@@ -21,6 +21,7 @@ Phrases and suffixes move as packed columns (tens of bytes per phrase, grouped
 in buckets by hash). Each batch of texts sends one entry per trigger and
 content at most, and one per trigger to its group, so a passage that a third of
 all documents share puts one entry per batch into a bucket, not one per document.
+What is settled about a text travels packed to the bucket of that text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,10 @@ BUCKET_BYTES = 24 << 20  # of text per bucket of phrases
 _POSITION = np.uint64((1 << 21) - 1)  # a segment's positions fit below the hash bits
 _RUN = 7  # bits for the number of windows in a phrase (64 at most)
 _LOCAL, _REPEATED, _UNSURE = 0, 1, 2
-_PACKED = "bucket int, key binary, content binary, id binary, span binary, mark binary"
+_KINDS = {"key": np.uint64, "content": np.uint64, "id": np.int64, "span": np.int64, "mark": np.uint8}
+_PHRASES = "bucket int, key binary, content binary, id binary, span binary, mark binary"
+_SUFFIXES = "bucket int, key binary, id binary, span binary, mark binary"
+_FOUND = "bucket int, id binary, span binary, mark binary"
 _SPANS = "id long, repeated array<long>, unsure array<long>"
 
 
@@ -105,37 +109,43 @@ def _later(order: np.ndarray, fresh: np.ndarray, ids: np.ndarray, spans: np.ndar
     return (ids != ids[leader]) | (spans != spans[leader])
 
 
-def _packed(bucket: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket, its entries packed column by column.
 
     Entries are in text order, and ids and spans are kept as differences, which
     the shuffle's compression makes small.
     """
-    order = np.lexsort((columns[3], columns[2], bucket))
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    full = [b for b in range(buckets) if edges[b] < edges[b + 1]]
-    columns = [column[order] for column in columns]
-    for column in columns[2:4]:
-        first = column[edges[full]]
-        column[1:] -= column[:-1].copy()
-        column[edges[full]] = first
-    return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32())]
-        + [pa.array([column[edges[b] : edges[b + 1]].tobytes() for b in full], pa.binary()) for column in columns],
-        names=["bucket", "key", "content", "id", "span", "mark"],
-    )
+    order = np.lexsort((columns["span"], columns["id"], bucket))
+    full, begins = np.unique(bucket[order], return_index=True)
+    ends = np.append(begins[1:], len(order))
+    arrays = [pa.array(full.astype(np.int32))]
+    for name, column in columns.items():
+        column = column[order]
+        if name in ("id", "span"):
+            first = column[begins]
+            column[1:] -= column[:-1].copy()
+            column[begins] = first
+        arrays.append(pa.array([column[low:high].tobytes() for low, high in zip(begins, ends[: len(begins)], strict=True)], pa.binary()))
+    return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 
 
 def _unpacked(table: pa.Table) -> list[np.ndarray]:
-    kinds = {"key": np.uint64, "content": np.uint64, "id": np.int64, "span": np.int64, "mark": np.uint8}
-    add = {"id": np.cumsum, "span": np.cumsum}
     columns = []
-    for name, kind in kinds.items():
-        parts = [np.frombuffer(part, dtype=kind) for part in table[name].to_pylist()]
-        columns.append(np.concatenate([add[name](part) for part in parts] if name in add else parts))
+    for name in table.column_names[1:]:
+        parts = [np.frombuffer(part, dtype=_KINDS[name]) for part in table[name].to_pylist()]
+        columns.append(np.concatenate([np.cumsum(part) for part in parts] if name in ("id", "span") else parts))
     return columns
 
 
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes % np.uint64(buckets)).astype(np.int64)
+
+
+def _home(ids: np.ndarray) -> np.ndarray:
+    """Hashes that send all that is settled about a text to one bucket."""
+    return mix(ids.astype(np.uint64))
+
+
 def _phrases(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,51 +167,63 @@ def _phrases(length: int, buckets: int):
             several = np.bincount(group, weights=fresh)[group] > 1
             mark = np.where(later, _REPEATED, np.where(several, _UNSURE, _LOCAL)).astype(np.uint8)
             told = fresh | later  # not the copies of a row
-            # phrases of a trigger with several contents are settled already: they are spread by
-            # content, and one entry without windows tells the trigger's bucket about them
+            # phrases of a trigger with several contents are settled already: they go to their
+            # text's bucket, and one entry without windows tells the trigger's bucket about them
             heads = np.flatnonzero(several & np.concatenate([[True], group[1:] != group[:-1]]))
-            bucket = np.where(mark == _UNSURE, content, key)
-            sent = np.where(mark == _LOCAL, key, 0), np.where(mark == _LOCAL, content, 0)
+            local = mark == _LOCAL
+            bucket = np.where(local, key, _home(owner))
             none = np.zeros(len(heads), dtype=np.int64)
-            columns = [
-                np.concatenate([phrases[told], notes])
-                for phrases, notes in (
-                    (bucket, key[heads]), (sent[0], key[heads]), (sent[1], none.astype(np.uint64)), (owner, owner[heads]), (span, none), (mark, none.astype(np.uint8))
-                )
-            ]
-            yield _packed((columns[0] % np.uint64(buckets)).astype(np.int64), columns[1:], buckets)
+            columns = {
+                "key": (np.where(local, key, 0), key[heads]),
+                "content": (np.where(local, content, 0), none.astype(np.uint64)),
+                "id": (owner, owner[heads]),
+                "span": (span, none),
+                "mark": (mark, none.astype(np.uint8)),
+            }
+            yield _packed(
+                _bucket_of(np.concatenate([bucket[told], key[heads]]), buckets),
+                {name: np.concatenate([phrases[told], notes]) for name, (phrases, notes) in columns.items()},
+            )
 
     return run
 
 
-def _by_text(ids: np.ndarray, repeated: np.ndarray, unsure: np.ndarray) -> pa.Table:
-    """Spans as one row per text, each with its repeated and its unsure spans."""
-    texts = np.unique(np.concatenate([ids[0], ids[1]]))
-    lists = []
-    for owner, spans in zip(ids, (repeated, unsure), strict=True):
-        order = np.argsort(owner, kind="stable")
-        edges = np.searchsorted(owner[order], np.append(texts, np.iinfo(np.int64).max), side="left")
-        edges[-1] = len(owner)
-        lists.append(pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(spans[order])))
-    return pa.table([pa.array(texts, pa.int64()), *lists], names=["id", "repeated", "unsure"])
+def _settled(owner: np.ndarray, span: np.ndarray, mark: np.ndarray, buckets: int) -> pa.Table:
+    """What one bucket has found out, packed for the buckets of the texts."""
+    known = mark != _LOCAL
+    owner = owner[known]
+    return pa.Table.from_batches([_packed(_bucket_of(_home(owner), buckets), {"id": owner, "span": span[known], "mark": mark[known]})])
+
+
+def _by_text(table: pa.Table) -> pa.Table:
+    """Of one bucket of texts: a row per text, with its repeated and its unsure spans."""
+    owner, span, mark = _unpacked(table)
+    texts, lists = np.unique(owner), []
+    for kind in (_REPEATED, _UNSURE):
+        chosen = np.flatnonzero(mark == kind)
+        chosen = chosen[np.argsort(owner[chosen], kind="stable")]
+        edges = np.append(np.searchsorted(owner[chosen], texts), len(chosen))
+        lists.append(pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(span[chosen])))
+    return pa.table([pa.array(texts), *lists], names=["id", "repeated", "unsure"])
 
 
-def _dictionary(table: pa.Table) -> pa.Table:
+def _dictionary(buckets: int):
     """Of one bucket: later occurrences of phrases, and first ones whose trigger has other contents."""
-    key, content, owner, span, mark = _unpacked(table)
-    known, hazy, open_ = mark == _REPEATED, mark == _UNSURE, np.flatnonzero(mark == _LOCAL)
-    order, fresh = _first_of_equal(key[open_], content[open_], owner[open_], span[open_])
-    later = _later(order, fresh, owner[open_], span[open_])
-    order = open_[order]
-    group = np.cumsum(np.concatenate([[True], key[order][1:] != key[order][:-1]])[: len(order)]) - 1
-    contents = np.bincount(group, weights=fresh)
-    real = span[order] > 0  # the others only tell that the trigger has several contents
-    repeated, unsure = order[later & real], order[fresh & real & (contents[group] > 1)]
-    return _by_text(
-        [np.concatenate([owner[known], owner[repeated]]), np.concatenate([owner[hazy], owner[unsure]])],
-        np.concatenate([span[known], span[repeated]]),
-        np.concatenate([span[hazy], span[unsure]]),
-    )
+
+    def run(table: pa.Table) -> pa.Table:
+        key, content, owner, span, mark = _unpacked(table)
+        open_ = np.flatnonzero(mark == _LOCAL)
+        order, fresh = _first_of_equal(key[open_], content[open_], owner[open_], span[open_])
+        later = _later(order, fresh, owner[open_], span[open_])
+        order = open_[order]
+        group = np.cumsum(np.concatenate([[True], key[order][1:] != key[order][:-1]])[: len(order)]) - 1
+        contents = np.bincount(group, weights=fresh)
+        real = span[order] > 0  # the others only tell that the trigger has several contents
+        mark[order[later & real]] = _REPEATED
+        mark[order[fresh & real & (contents[group] > 1)]] = _UNSURE
+        return _settled(owner, span, mark, buckets)
+
+    return run
 
 
 def _suffixes(length: int, buckets: int):
@@ -232,21 +254,24 @@ def _suffixes(length: int, buckets: int):
             later = _later(order, fresh, owner, span)
             key, owner, span = key[order], owner[order], span[order]
             told = fresh | later
-            bucket = (key % np.uint64(buckets)).astype(np.int64)[told]
-            columns = [np.where(later, 0, key)[told], np.zeros(told.sum(), dtype=np.uint64), owner[told], span[told], later[told].astype(np.uint8)]
-            yield _packed(bucket, columns, buckets)
+            bucket = _bucket_of(np.where(later, _home(owner), key)[told], buckets)
+            mark = np.where(later, _REPEATED, _LOCAL).astype(np.uint8)
+            yield _packed(bucket, {"key": np.where(later, 0, key)[told], "id": owner[told], "span": span[told], "mark": mark[told]})
 
     return run
 
 
-def _ranked(table: pa.Table) -> pa.Table:
+def _ranked(buckets: int):
     """Of one bucket of suffixes: those equal to an earlier one."""
-    key, _, owner, span, mark = _unpacked(table)
-    known, open_ = mark == _REPEATED, np.flatnonzero(mark == _LOCAL)
-    order, fresh = _first_of_equal(key[open_], owner[open_], span[open_])
-    repeated = open_[order][_later(order, fresh, owner[open_], span[open_])]
-    none = np.zeros(0, dtype=np.int64)
-    return _by_text([np.concatenate([owner[known], owner[repeated]]), none], np.concatenate([span[known], span[repeated]]), none)
+
+    def run(table: pa.Table) -> pa.Table:
+        key, owner, span, mark = _unpacked(table)
+        open_ = np.flatnonzero(mark == _LOCAL)
+        order, fresh = _first_of_equal(key[open_], owner[open_], span[open_])
+        mark[open_[order][_later(order, fresh, owner[open_], span[open_])]] = _REPEATED
+        return _settled(owner, span, mark, buckets)
+
+    return run
 
 
 def _covered(spans: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -290,14 +315,13 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     named = texts.where("id is not null")
-    phrases = named.mapInArrow(_phrases(length, buckets), _PACKED).groupBy("bucket").applyInArrow(_dictionary, _SPANS)
-    spans = stage_table(phrases, "phrases")
-    unsure = spans.where(F.size("unsure") > 0).groupBy("id").agg(F.flatten(F.collect_list("unsure")).alias("unsure"))
+    phrases = named.mapInArrow(_phrases(length, buckets), _PHRASES).groupBy("bucket").applyInArrow(_dictionary(buckets), _FOUND)
+    spans = stage_table(phrases.groupBy("bucket").applyInArrow(_by_text, _SPANS), "phrases")
     suffixes = (
-        _compressed(named).join(unsure, "id").select("id", "frame", "unsure")
-        .mapInArrow(_suffixes(length, buckets), _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_ranked, _SPANS)
+        _compressed(named).join(spans.where(F.size("unsure") > 0), "id").select("id", "frame", "unsure")
+        .mapInArrow(_suffixes(length, buckets), _SUFFIXES)
+        .groupBy("bucket").applyInArrow(_ranked(buckets), _FOUND)
+        .groupBy("bucket").applyInArrow(_by_text, _SPANS)
     )
     repeated = spans.select("id", "repeated").union(suffixes.select("id", "repeated")).where(F.size("repeated") > 0)
     return repeated.groupBy("id").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
