@@ -156,3 +156,25 @@ def anonymize_records(records: DataFrame) -> DataFrame:
         mask(compact_json(F.col("payload")), F.col("token")).alias("payload"),
     )
     return masked.dropDuplicates(["topic_partition", "msg_offset"])
+
+
+def record_results(records: DataFrame, job: str, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:
+    """Per message of a FILTER or ANONYMIZATION job: ``out`` if it is published, ``reason`` and raw ``payload`` if rejected.
+
+    Messages that are neither (valid records a filter does not keep) are
+    dropped here, before any shuffle. Re-read messages are returned again.
+    """
+    keep = ["topic_partition", "msg_offset", "msg_key", "msg_ts", "payload"]
+    if job == "FILTER":
+        flagged = with_pointer_field(records, keep, pointer)
+        published = F.col("valid_json") & contains_any(F.col("pointer_text"), list(values or []))
+        text, reason = compact_json(F.col("payload")), F.when(~F.col("valid_json"), F.lit("invalid_json"))
+    else:
+        flagged = with_masking_token(records, keep)
+        published = F.col("token").isNotNull()
+        text, reason = mask(compact_json(F.col("payload")), F.col("token")), F.col("bad_reason")
+    results = flagged.select(
+        "topic_partition", "msg_offset", "msg_key", "msg_ts",
+        F.when(published, text).alias("out"), reason.alias("reason"), F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+    )
+    return results.filter(F.col("out").isNotNull() | F.col("reason").isNotNull())

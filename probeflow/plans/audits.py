@@ -9,6 +9,9 @@ whether masked output still leaks a subscriber number.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,16 +90,17 @@ def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quarantine_flags(decoded: DataFrame) -> DataFrame:
-    return decoded.select(
-        *MESSAGE_KEY,
-        "msg_ts",
+def quarantine_flags(decoded: DataFrame, keep: tuple[str, ...] = (*MESSAGE_KEY, "msg_ts")) -> DataFrame:
+    """Which jobs reject each message, for the messages that at least one rejects."""
+    flags = decoded.select(
+        *keep,
         bad_json().alias("bad_json"),
         bad_for_anonymization().alias("bad_for_anonymization"),
         bad_for_counters().alias("bad_for_counters"),
         bad_for_histogram().alias("bad_for_histogram"),
         bad_for_duration().alias("bad_for_duration"),
     )
+    return flags.filter(reduce(or_, [F.col(c) for c in FLAG_COLUMNS]))
 
 
 FLAG_COLUMNS = ["bad_json", "bad_for_anonymization", "bad_for_counters", "bad_for_histogram", "bad_for_duration"]
@@ -104,18 +108,14 @@ FLAG_COLUMNS = ["bad_json", "bad_for_anonymization", "bad_for_counters", "bad_fo
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Messages at least one job must reject, with which jobs reject them."""
-    flags = quarantine_flags(decode_messages(tables.signal_records(spark, folder))).distinct()
-    any_bad = F.lit(False)
-    for c in FLAG_COLUMNS:
-        any_bad = any_bad | F.col(c)
-    return flags.filter(any_bad)
+    return quarantine_flags(decode_messages(tables.signal_records(spark, folder))).distinct()
 
 
 def write_quarantine(spark: SparkSession, folder: str, quarantine_dir: str) -> None:
     """Write the quarantined messages with their raw payload and flags."""
-    bad = quarantine_bad_records(spark, folder)
-    raw = tables.signal_records(spark, folder).dropDuplicates(MESSAGE_KEY)
-    raw.join(bad, MESSAGE_KEY + ["msg_ts"], "inner").write.mode("overwrite").parquet(quarantine_dir)
+    keep = (*MESSAGE_KEY, "msg_ts", "msg_key", "payload")
+    bad = quarantine_flags(decode_messages(tables.signal_records(spark, folder), keep), keep)
+    bad.dropDuplicates(MESSAGE_KEY).write.mode("overwrite").parquet(quarantine_dir)
 
 
 PROFILED_FIELDS = [
@@ -205,18 +205,28 @@ def anonymization_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.select("topic_partition", "msg_offset", "msg_key", "token").dropDuplicates(MESSAGE_KEY)
 
 
-def filter_then_anonymize(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed events only (Result text contains '1'), each with its subscriber number masked."""
-    keep = ["topic_partition", "msg_offset", "msg_key", "msg_ts", "payload"]
-    decoded = decode_messages(tables.signal_records(spark, folder), tuple(keep))
-    chosen = decoded.filter(
-        F.col("valid_json") & F.coalesce(F.col("result_text"), F.lit("")).contains("1") & ~bad_for_anonymization()
+def failed_events(records: DataFrame) -> DataFrame:
+    """Failed events (Result text contains '1') with masked ``payload``, or raw with the ``reason`` it cannot be masked."""
+    keep = ["topic_partition", "msg_offset", "msg_key", "msg_ts"]
+    decoded = decode_messages(records, (*keep, "payload"))
+    chosen = decoded.filter(F.col("valid_json") & F.coalesce(F.col("result_text"), F.lit("")).contains("1"))
+    masked = mask(compact_json(F.col("payload")), subscriber())
+    return chosen.select(
+        *keep, F.when(bad_for_anonymization(), F.col("payload")).otherwise(masked).alias("payload"), bad_reason_for_anonymization().alias("reason")
     )
-    out = chosen.select(
-        "topic_partition", "msg_offset", "msg_key", "msg_ts",
-        mask(compact_json(F.col("payload")), subscriber()).alias("payload"),
-    )
-    return out.dropDuplicates(MESSAGE_KEY)
+
+
+def filter_then_anonymize(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed events only, each with its subscriber number masked."""
+    masked = failed_events(tables.signal_records(spark, folder)).filter(F.col("reason").isNull())
+    return masked.drop("reason").dropDuplicates(MESSAGE_KEY)
+
+
+def write_failed_events(spark: SparkSession, folder: str, output_dir: str, quarantine_dir: str) -> None:
+    """Write the masked failed events, and apart from them those that cannot be masked, raw with the reason."""
+    rows = stage_table(failed_events(tables.signal_records(spark, folder)).dropDuplicates(MESSAGE_KEY), "failed-events")
+    rows.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(output_dir)
+    rows.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
 
 
 def anonymized_hourly_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,17 +21,17 @@ from probeflow.operators.decode import (
     bad_for_counters,
     bad_for_duration,
     bad_for_histogram,
-    bad_reason_for_anonymization,
     bad_reason_for_counters,
     bad_reason_for_duration,
     bad_reason_for_histogram,
     decode_messages,
 )
 from probeflow.operators.lateness import mark_late
-from probeflow.operators.messages import DEFAULT_OFFSET_BUCKET
+from probeflow.operators.messages import DEFAULT_OFFSET_BUCKET, MESSAGE_KEY
 from probeflow.operators.publish import counter_messages, histogram_messages, mean_messages
-from probeflow.operators.records import DEFAULT_FILTER_POINTER, anonymize_records, filter_records
+from probeflow.operators.records import DEFAULT_FILTER_POINTER, anonymize_records, filter_records, record_results
 from probeflow.sources import tables
+from probeflow.sources.shared import stage_table
 
 JOB_WINDOW = "1 second"
 JOB_WINDOW_SECONDS = 1
@@ -49,17 +49,29 @@ def kept_messages(decoded: DataFrame, good, bucket_width: int = DEFAULT_OFFSET_B
 
 
 def outcome_counters_from(records: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    kept = kept_messages(decode_messages(records), ~bad_for_counters(), bucket_width, agg.COUNTER_INPUTS)
+    return outcome_counters_of(decode_messages(records), bucket_width)
+
+
+def outcome_counters_of(decoded: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    kept = kept_messages(decoded, ~bad_for_counters(), bucket_width, agg.COUNTER_INPUTS)
     return agg.outcome_counters(kept, JOB_WINDOW)
 
 
 def error_code_histogram_from(records: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    kept = kept_messages(decode_messages(records), ~bad_for_histogram(), bucket_width, agg.HISTOGRAM_INPUTS)
+    return error_code_histogram_of(decode_messages(records), bucket_width)
+
+
+def error_code_histogram_of(decoded: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    kept = kept_messages(decoded, ~bad_for_histogram(), bucket_width, agg.HISTOGRAM_INPUTS)
     return agg.error_code_histogram(kept, JOB_WINDOW)
 
 
 def mean_duration_from(records: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    kept = kept_messages(decode_messages(records), ~bad_for_duration(), bucket_width, agg.DURATION_INPUTS)
+    return mean_duration_of(decode_messages(records), bucket_width)
+
+
+def mean_duration_of(decoded: DataFrame, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    kept = kept_messages(decoded, ~bad_for_duration(), bucket_width, agg.DURATION_INPUTS)
     return agg.duration_totals(kept, JOB_WINDOW)
 
 
@@ -106,23 +118,11 @@ def anonymize_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return anonymize_records(tables.signal_records(spark, folder))
 
 
-def quarantined(records: DataFrame, job: str, pointer: str = DEFAULT_FILTER_POINTER) -> DataFrame:
-    """Distinct messages the job rejects, with the first reason and the raw payload."""
-    if job == "FILTER":
-        reason = F.when(~F.col("valid_json"), F.lit("invalid_json"))
-    elif job == "ANONYMIZATION":
-        reason = bad_reason_for_anonymization()
-    elif job == "BASIC_BLOCK_AGGREGATION":
-        reason = bad_reason_for_counters()
-    elif job == "UNBIASED_BLOCK_AGGREGATION":
-        reason = bad_reason_for_histogram()
-    elif job == "AVERAGING_BLOCK_AGGREGATION":
-        reason = bad_reason_for_duration()
-    else:
-        raise ValueError(f"unknown job {job!r}")
-    decoded = decode_messages(records, ("topic_partition", "msg_offset", "msg_key", "msg_ts", "payload"))
-    bad = decoded.select("topic_partition", "msg_offset", "msg_key", "msg_ts", "payload", reason.alias("reason"))
-    return bad.filter(F.col("reason").isNotNull()).dropDuplicates(["topic_partition", "msg_offset"])
+AGGREGATIONS = {
+    "BASIC_BLOCK_AGGREGATION": (bad_reason_for_counters, outcome_counters_of, counter_messages),
+    "UNBIASED_BLOCK_AGGREGATION": (bad_reason_for_histogram, error_code_histogram_of, histogram_messages),
+    "AVERAGING_BLOCK_AGGREGATION": (bad_reason_for_duration, mean_duration_of, mean_messages),
+}
 
 
 def output_messages(records: DataFrame, job: str, pointer: str = DEFAULT_FILTER_POINTER, values: list[str] | None = None) -> DataFrame:
@@ -133,12 +133,9 @@ def output_messages(records: DataFrame, job: str, pointer: str = DEFAULT_FILTER_
     if job == "ANONYMIZATION":
         out = anonymize_records(records)
         return out.select(F.encode("msg_key", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"))
-    if job == "BASIC_BLOCK_AGGREGATION":
-        return counter_messages(outcome_counters_from(records)).select("key", "value")
-    if job == "UNBIASED_BLOCK_AGGREGATION":
-        return histogram_messages(error_code_histogram_from(records)).select("key", "value")
-    if job == "AVERAGING_BLOCK_AGGREGATION":
-        return mean_messages(mean_duration_from(records)).select("key", "value")
+    if job in AGGREGATIONS:
+        _, aggregate, encoded = AGGREGATIONS[job]
+        return encoded(aggregate(decode_messages(records))).select("key", "value")
     raise ValueError(f"unknown job {job!r}")
 
 
@@ -153,12 +150,26 @@ def run_batch_job(
 ) -> None:
     """Run one job over a stored topic: publish its messages and quarantine what it rejects.
 
-    Both folders are written whole (overwrite), so a rerun replaces the
+    The topic is read and parsed once, into a table that both outputs are made
+    from. Both folders are written whole (overwrite), so a rerun replaces the
     previous result instead of adding to it.
     """
     records = tables.signal_records(spark, folder)
-    output_messages(records, job, pointer, values).write.mode("overwrite").parquet(output_dir)
-    quarantined(records, job, pointer).write.mode("overwrite").parquet(quarantine_dir)
+    envelope = ["topic_partition", "msg_offset", "msg_key", "msg_ts"]
+    if job in AGGREGATIONS:
+        reason, aggregate, encoded = AGGREGATIONS[job]
+        decoded = decode_messages(records, (*envelope, "payload")).withColumn("reason", reason())
+        rows = stage_table(decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))), "decoded")
+        messages = encoded(aggregate(rows)).select("key", "value")
+    elif job in ("FILTER", "ANONYMIZATION"):
+        results = record_results(records, job, pointer, DEFAULT_FILTER_VALUES if values is None else values)
+        rows = stage_table(results.dropDuplicates(MESSAGE_KEY), "results")
+        messages = rows.filter(F.col("out").isNotNull()).select(F.encode("msg_key", "UTF-8").alias("key"), F.encode("out", "UTF-8").alias("value"))
+    else:
+        raise ValueError(f"unknown job {job!r}")
+    messages.write.mode("overwrite").parquet(output_dir)
+    rejected = rows.filter(F.col("reason").isNotNull()).select(*envelope, "payload", "reason")
+    rejected.dropDuplicates(MESSAGE_KEY).write.mode("overwrite").parquet(quarantine_dir)
 
 
 WINDOW_KEY = ["event_type", "window_start", "window_end"]

@@ -60,7 +60,7 @@ def committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "committed_offsets", COMMITTED_OFFSETS_SCHEMA)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -80,7 +80,7 @@ def signal_records_stream(spark: SparkSession, folder: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, "signal_records")
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", "signal_records*.parquet").parquet(folder)
 

@@ -88,6 +88,41 @@ def test_write_quarantine_keeps_raw_payloads(spark, sf001, scratch):
     assert any(r["payload"] is None or r["payload"] == "" for r in rows)
 
 
+def test_failed_events_are_masked_or_quarantined(spark, sf001, scratch):
+    from probeflow.plans import audits
+    from tests import model
+
+    audits.write_failed_events(spark, sf001, f"{scratch}/out", f"{scratch}/quarantine")
+    out, quarantine = spark.read.parquet(f"{scratch}/out"), spark.read.parquet(f"{scratch}/quarantine")
+    assert _rows(out) == _rows(audits.filter_then_anonymize(spark, sf001))
+    unmaskable = {(r.tp, r.offset) for r in model.load_records(sf001) if r.valid and r.token() is None}
+    assert {(r["topic_partition"], r["msg_offset"]) for r in quarantine.collect()} <= unmaskable
+
+
+def test_failed_event_without_subscriber_number_keeps_payload_and_reason(spark):
+    from probeflow.plans import audits
+    from tests.test_examples import envelope
+
+    # made up for the test: this ServedUser is too short to hold a number
+    record = '{"eventRecordHeader": {"Result": 1, "KeyIds": {"ServedUser": "short"}}}'
+    (row,) = audits.failed_events(envelope(spark, [record])).collect()
+    assert (row["payload"], row["reason"]) == (record, "served_user_too_short")
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_settings_table_takes_revisions_in_any_order(spark, sf001, scratch):
+    revisions = tables.job_settings(spark, sf001)
+    table = f"{scratch}/settings"
+    for rest in (2, 0, 1, 0):
+        settings.merge_settings(revisions.filter(F.pmod("revision_id", F.lit(3)) == rest), table)
+    stored = settings.stored_settings(spark, table)
+    want = settings.latest_job_settings(spark, sf001)
+    assert _rows(stored.select(want.columns)) == _rows(want)
+
+
 @pytest.mark.parametrize("job", settings.OPERATION_TYPES)
 def test_deployment_runs_from_source_to_sink(spark, sf0001, scratch, job):
     deployment = configured.JobSettings(
