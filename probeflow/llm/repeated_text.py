@@ -160,6 +160,8 @@ def _phrases(length: int, buckets: int):
             if not found:
                 continue
             key, content, owner, span = (np.concatenate(column) for column in zip(*found, strict=True))
+            if not len(key):  # every window crosses the end of a text
+                continue
             order, fresh = _first_of_equal(key, content, owner, span)
             later = _later(order, fresh, owner, span)
             key, content, owner, span = key[order], content[order], owner[order], span[order]
