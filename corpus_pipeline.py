@@ -24,8 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     A low score alone is no reason to drop one; texts that repeat a single word have it too.
     """
-    found = identify_languages(docs, fit_languages(docs))
-    rejected = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
+    model = fit_languages(docs)
+    if model is None:  # no document tells its language, so there is none to learn
+        return docs.where("text rlike '\\\\p{L}'")
+    found = identify_languages(docs, model)
+    # texts labelled as of unknown language can teach that label, but with a score
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) & (F.col("score") == 0)).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

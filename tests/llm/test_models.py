@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import keep_known_languages
 from probeflow.llm.hashing import utf8_buffer
 from probeflow.llm.language import WINDOW, ByteGru, fit_languages, identify_languages, windows_of
 from probeflow.llm.quality import fit_quality, score_quality
@@ -65,3 +66,11 @@ def test_quality_of_held_out_texts(spark):
     assert sum(held) / len(held) > 0.95 and len(scores) == 402
     assert all(0 <= score <= 1 for score in scores.values())
     assert fit_quality(docs, labels.limit(0)).scores([b"x"])[0] == 0.5
+
+
+def test_texts_with_letters_stay_without_known_languages(spark):
+    texts = ["ka mo", "12 - 7!", None, "", "été"]
+    for lang in (None, "und"):
+        docs = spark.createDataFrame([(i, text, lang) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+        kept = keep_known_languages(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4]
