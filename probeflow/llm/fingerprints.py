@@ -92,6 +92,16 @@ def pairs_within(prints: DataFrame, radius: int = 3) -> DataFrame:
     return pairs.where(F.col("distance") <= radius).select("fingerprint", "other", "distance").distinct()
 
 
+def with_near_prints(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """``prints`` with ``near_prints``: how many other fingerprints of the table are at most ``radius`` bits away.
+
+    Rows that share a fingerprint have the same count, and do not count each other.
+    """
+    pairs = pairs_within(prints, radius).select(F.explode(F.array("fingerprint", "other")).alias("fingerprint"))
+    counts = pairs.groupBy("fingerprint").agg(F.count("*").alias("near_prints"))
+    return prints.join(counts, "fingerprint", "left").select(*prints.columns, F.coalesce("near_prints", F.lit(0)).alias("near_prints"))
+
+
 def with_edited_texts(docs: DataFrame) -> DataFrame:
     """Compare each document with a copy whose last quarter comes from the next document.
 
@@ -168,5 +178,5 @@ def _edited(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
 
 
 def documents_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all ``documents`` and of their edited copies."""
-    return with_edited_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Fingerprints of all ``documents`` and of their edited copies, and how many others are near each."""
+    return with_near_prints(stage_table(with_edited_texts(spark.read.parquet(f"{folder}/documents.parquet")), "fingerprints"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from probeflow.llm import fingerprints
-from probeflow.llm.fingerprints import fingerprint_documents, pairs_within, with_edited_texts
+from probeflow.llm.fingerprints import documents_fingerprints, fingerprint_documents, pairs_within, with_edited_texts
 from probeflow.llm.mixing import capped_targets, mix_sources, mixed_documents
 from probeflow.llm.nearest import nearest_by_inner_product
 from probeflow.llm.packing import TOKENIZER_FILE, WordTokens, pack_best_fit, plan_best_fit, tokenized_pieces
@@ -126,3 +126,15 @@ def test_block_tables_find_all_close_fingerprints(spark):
     docs = spark.createDataFrame([(1, "One two"), (2, "one  two"), (3, None)], "doc_id long, text string")
     same = [r.fingerprint for r in fingerprint_documents(docs).orderBy("doc_id").collect()]
     assert same[0] == same[1] and set(same[2]) == {"0"}
+
+
+def test_documents_tell_how_many_fingerprints_are_near(spark, scratch):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(900)) for _ in range(6)]
+    docs = [*texts, texts[0], None, *(f"{text} {extra}" for text in texts[:3] for extra in ("one", "two", "three"))]
+    spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = documents_fingerprints(spark, scratch).collect()
+    prints = {int(r.fingerprint, 16) for r in rows}
+    near = {own: sum((own ^ other).bit_count() <= 3 for other in prints) - 1 for own in prints}
+    assert len(rows) == len(docs) and max(near.values()) > 0 and min(near.values()) == 0
+    assert [r.near_prints for r in rows] == [near[int(r.fingerprint, 16)] for r in rows]
