@@ -8,7 +8,7 @@ import pyarrow as pa
 from corpus_pipeline import keep_known_languages
 from probeflow.llm.hashing import utf8_buffer
 from probeflow.llm.language import WINDOW, ByteGru, fit_languages, identify_languages, windows_of
-from probeflow.llm.quality import fit_quality, score_quality
+from probeflow.llm.quality import fit_quality, score_quality, spread_blocks
 
 SYLLABLES = {"aa": ["ka", "mo", "ri", "te"], "bb": ["sch", "ung", "ü", "ver"], "cc": ["eau", "é", "ment", "oi"]}
 
@@ -74,3 +74,21 @@ def test_texts_with_letters_stay_without_known_languages(spark):
         docs = spark.createDataFrame([(i, text, lang) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
         kept = keep_known_languages(spark, docs, "")
         assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4]
+
+
+def test_quality_shown_only_late_in_long_texts(spark):
+    rng = random.Random(3)
+    late = {1: SYLLABLES["aa"], 0: SYLLABLES["bb"]}
+    rows = [(i, words(rng, SYLLABLES["cc"], 700)[:4000] + words(rng, late[i % 2], 700)[:4000], i % 2) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_quality(docs.select("doc_id", "text"), docs.where("doc_id < 120").select("doc_id", "quality"))
+    scores = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
+    assert all((scores[i] > 0.5) == (label == 1) for i, _, label in rows if i >= 120)
+
+
+def test_sampled_blocks_hold_short_texts_whole_and_long_ones_in_order(spark):
+    texts = ["", "é", "abcdefg", "".join(chr(0x4E00 + i) for i in range(3000)), "".join(chr(0x4E00 + i) for i in range(20000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.blocks for r in docs.select("doc_id", spread_blocks(docs.text).alias("blocks")).orderBy("doc_id").collect()]
+    assert found[:4] == texts[:4]
+    assert len(found[4]) == 3000 and list(found[4]) == sorted(set(found[4])) and found[4][-1] > texts[4][16000]
