@@ -9,11 +9,14 @@ grow with the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -59,6 +62,22 @@ def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def bounded_batches(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of column ``text``.
+
+    What a task derives from a batch takes many times the room of its texts,
+    and Spark cuts batches by their number of rows. A longer text is a batch of its own.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        low = 0
+        while low < batch.num_rows:
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def prefix_hashes(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
     """Running sums from which :func:`range_hashes` reads the hash of any byte range."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
@@ -74,14 +93,14 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = _SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, and where each text's words begin.
 
-    Words are runs of bytes other than space and U+0009-U+000D, with A-Z read
-    as a-z.
+    Words are runs of bytes other than ``separators`` (a flag per byte value;
+    by default space and U+0009-U+000D), with A-Z read as a-z.
     """
     data, bounds = utf8_buffer(texts)
-    inside = ~_SEPARATORS[data]
+    inside = ~separators[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
