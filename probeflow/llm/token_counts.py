@@ -7,6 +7,11 @@ own normaliser leaves it. A corpus is first reduced to digests; only contents
 that the table lacks are encoded, one text of each, and appended. The counts are
 then read from the table.
 
+Most texts are told at the scan, where two filters of fixed size hold the contents
+that are missing and those that are stored or occur more than once: a text that is
+only in the first is encoded on the spot. Only texts in both are moved, to be
+joined exactly and encoded once.
+
 Another tokenizer file has another digest, so its counts never mix with these.
 The table only ever grows, and rows that two jobs append at once agree, so it may
 be shared and a failed job simply run again.
@@ -22,6 +27,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +41,13 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 PART_CHARS = 1 << 20  # a longer text is encoded in parts where that gives the same tokens
 
+FILTER_BITS = 1 << 26
+_PART_BITS = 1 << 15  # of the bitmaps that Spark builds
+
 STORED = "content binary, n_tokens long, tokenizer string"
 
+_SCANNED = pa.schema([("content", pa.binary()), ("n_tokens", pa.int64()), ("text", pa.string())])
+
 _SINGLE_SPACE = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 
 
@@ -114,14 +125,43 @@ def _contents(model: TokenizerModel):
     return run
 
 
-def _encoded(model: TokenizerModel):
+def _filter(contents: DataFrame) -> np.ndarray:
+    """A bit for each of :data:`FILTER_BITS` places, set where one of ``contents`` falls."""
+    place = F.conv(F.hex(F.substring("content", 1, 4)), 16, 10).cast("long") % FILTER_BITS + 1
+    parts = contents.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros((FILTER_BITS // _PART_BITS, _PART_BITS // 8), dtype=np.uint8)
+    for part, bits in zip(*parts.toArrow().to_pydict().values(), strict=True):
+        found[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return found.reshape(-1)
+
+
+def _holds(places: np.ndarray, digest: bytes) -> bool:
+    place = int.from_bytes(digest[:4]) % FILTER_BITS
+    return bool(places[place >> 3] >> (place & 7) & 1)
+
+
+def _scanned(model: TokenizerModel, missing: np.ndarray, shared: np.ndarray):
+    """Counts of texts that surely are the only ones of a missing content, and the texts still to be joined."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalize, count = model.open()
         for batch in bounded_batches(batches):
             texts = {_digest(normalize(text)): text for text in (value.as_py() or "" for value in batch.column(1))}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.binary()), pa.array(map(count, texts.values()), pa.int64())], names=["content", "n_tokens"]
-            )
+            rows = [
+                (digest, None, text) if _holds(shared, digest) else (digest, count(text), None)
+                for digest, text in texts.items() if _holds(missing, digest)
+            ]
+            yield pa.RecordBatch.from_pylist([dict(zip(_SCANNED.names, row, strict=True)) for row in rows], _SCANNED)
+
+    return run
+
+
+def _encoded(model: TokenizerModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, count = model.open()
+        for batch in bounded_batches(batches):
+            counts = pa.array([count(text.as_py()) for text in batch.column(1)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts], names=["content", "n_tokens"])
 
     return run
 
@@ -148,12 +188,16 @@ def token_counts(docs: DataFrame, tokenizer_path: str, table: str) -> DataFrame:
     model = TokenizerModel.load(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     contents = stage_table(texts.mapInArrow(_contents(model), "doc_id long, n_bytes long, content binary"), "contents")
-    distinct = stage_table(contents.groupBy("content").agg(F.min("doc_id").alias("holder")), "contents")
-    missing = distinct.join(stored_counts(spark, table, model.digest), "content", "left_anti")
-    # written first, so that few missing texts are looked up without moving the corpus
-    holders = stage_table(missing.select("holder").distinct(), "contents")
-    chosen = texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    counted = chosen.mapInArrow(_encoded(model), "content binary, n_tokens long")
+    distinct = stage_table(
+        contents.groupBy("content").agg(F.count("*").alias("texts"))
+        .join(stored_counts(spark, table, model.digest).select("content", F.lit(True).alias("stored")).distinct(), "content", "left"),
+        "contents",
+    )
+    missing = distinct.where("stored is null")
+    filters = _filter(missing), _filter(distinct.where("stored or texts > 1"))
+    scanned = stage_table(texts.mapInArrow(_scanned(model, *filters), "content binary, n_tokens long, text string"), "contents")
+    joined = scanned.where("n_tokens is null").groupBy("content").agg(F.first("text").alias("text")).join(missing.select("content"), "content", "left_semi")
+    counted = scanned.where("n_tokens is not null").select("content", "n_tokens").union(joined.mapInArrow(_encoded(model), "content binary, n_tokens long"))
     counted.withColumn("tokenizer", F.lit(model.digest)).write.mode("append").partitionBy("tokenizer").parquet(table)
     known = stored_counts(spark, table, model.digest).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
     # a table of its own, so that Spark can split the join where many texts are equal
