@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SEGMENT_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
@@ -62,6 +63,11 @@ def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass rows to Python by size, not 10,000 at a time however long their texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def bounded_batches(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of column ``text``.
 

@@ -3,7 +3,7 @@
 The network reads windows of a text in both directions and labels every byte
 with a probability per language; a document's probabilities are the mean over
 its bytes. It is trained here, in numpy, by backpropagation through time, on a
-bounded sample of windows of labelled texts.
+bounded sample of labelled texts.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from probeflow.llm.quality import drawn, label_counts
 UNKNOWN = "und"
 HIDDEN = 4
 WINDOW = 48  # bytes read at once
-SAMPLED_TEXTS = 600  # labelled texts per language, at most about this many
-SAMPLED_CHARS = 240
+SAMPLED_TEXTS = 100  # labelled texts per language, at most about this many, each read whole
 BATCH = 256
 PASSES = 5
 SLICE = 2048  # windows labelled at once
@@ -179,10 +178,7 @@ def fit_languages(docs: DataFrame) -> ByteGru | None:
     counts = label_counts(labelled, F.col("lang"))
     if not counts:
         return None
-    room = F.greatest(F.length("text") - SAMPLED_CHARS, F.lit(0)) + 1
-    begin = (F.pmod(F.xxhash64("doc_id", F.lit(11)), room) + 1).cast("int")
-    sample = labelled.where(drawn(F.col("lang"), counts, SAMPLED_TEXTS))
-    rows = sample.select("lang", F.substring("text", begin, F.lit(SAMPLED_CHARS)).alias("text")).collect()
+    rows = labelled.where(drawn(F.col("lang"), counts, SAMPLED_TEXTS)).select("lang", "text").collect()
     rows.sort(key=lambda row: (row["lang"], row["text"]))
     languages = sorted(counts)
     windows, text, _ = windows_of(*utf8_buffer(pa.array([row["text"] for row in rows], pa.string())))

@@ -102,8 +102,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed:
     Rows that share a ``doc_id`` are taken as often as the one taken most; rows
     without one are left out.
     """
-    copies = mix_sources(docs, weights, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    times = "_".join(["copies", *docs.columns])  # no column of docs has this name
+    copies = mix_sources(docs, weights, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(times))
+    repeated = docs.join(copies, "doc_id").withColumn(times, F.explode(F.sequence(F.lit(1), F.col(f"`{times}`").cast("int"))))
     return repeated.select([F.col(f"`{c}`") for c in docs.columns])
 
 

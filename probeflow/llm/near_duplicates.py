@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow.llm.components import connected_components
-from probeflow.llm.hashing import distinct_per_text, mix, shingle_hashes, word_hashes
+from probeflow.llm.hashing import distinct_per_text, mix, send_small_batches, shingle_hashes, word_hashes
 from probeflow.sources.shared import stage_table
 
 BANDS = 32
@@ -200,6 +200,7 @@ def near_duplicate_groups(
     Null and blank texts have no shingles and link with nothing. Rows with a
     null ``doc_id`` are returned unlinked, with a null component, and kept.
     """
+    send_small_batches(docs.sparkSession)
     rows = rows or (6 if percent >= 85 else 5)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     features = stage_table(
@@ -290,4 +291,4 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept."""
     dropped = near_duplicate_groups(docs, width, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select([F.col(f"`{name}`") for name in docs.columns])

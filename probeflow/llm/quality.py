@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from probeflow.llm.hashing import utf8_buffer
 
-SAMPLED_TEXTS = 3000  # labelled texts per class, at most about this many
-SAMPLED_BLOCKS, SAMPLED_CHARS = 6, 500  # of each, at most so many blocks of so many characters
+SAMPLED_TEXTS = 3000  # labelled texts per class, at most about this many, each read whole
 DICTIONARY_BYTES = 16 << 10
 BLOCK_BYTES = 512  # texts are compressed in blocks, so that the dictionary counts throughout
 LEVEL = 3
@@ -67,9 +66,10 @@ class CompressionClassifier:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary trained on ``texts``; too few texts to train on are the dictionary themselves."""
+    """A dictionary trained on the blocks of ``texts``; too few to train on are the dictionary themselves."""
+    blocks = [text[at : at + BLOCK_BYTES] for text in texts for at in range(0, len(text), BLOCK_BYTES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:
         return b"\n".join(texts)[:DICTIONARY_BYTES] or b"\n"
 
@@ -101,29 +101,13 @@ def drawn(label: Column, counts: dict, per_label: int) -> Column:
     return label.isNotNull() & (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * float(1 << 20))
 
 
-def spread_blocks(text: Column) -> Column:
-    """Blocks from all over a text, joined; a text no longer than they are is taken whole.
-
-    The text is cut into equal stretches, and each gives one block from a place
-    chosen by a hash of ``doc_id``, so no part of long texts is left out as a rule.
-    """
-    size = F.length(text).cast("long")
-    blocks = []
-    for nth in range(SAMPLED_BLOCKS):
-        low, high = (F.floor(size * edge / SAMPLED_BLOCKS) for edge in (nth, nth + 1))
-        room = F.greatest(high - low - SAMPLED_CHARS, F.lit(0)) + 1
-        begin = low + F.pmod(F.xxhash64("doc_id", F.lit(nth)), room) + 1
-        blocks.append(F.substring(text, begin.cast("int"), F.least(high - low, F.lit(SAMPLED_CHARS)).cast("int")))
-    return F.concat(*blocks)
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
     """Fit on a bounded sample of ``docs`` labelled 0 or 1 in ``labels.quality``."""
     labels, quality = labels.where("quality in (0, 1)"), F.col("quality")
     counts = label_counts(labels, quality)
     chosen = F.broadcast(labels.where(drawn(quality, counts, SAMPLED_TEXTS)).select("doc_id", "quality"))
     texts = docs.join(chosen, "doc_id").where("length(text) > 0")
-    rows = texts.select("doc_id", spread_blocks(F.col("text")).alias("text"), "quality").collect()
+    rows = texts.select("doc_id", "text", "quality").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["text"]))
     share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
     return CompressionClassifier.fit([row["text"].encode() for row in rows], [row["quality"] for row in rows], share)

@@ -34,7 +34,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probeflow.llm.hashing import SEGMENT_BYTES, mix, prefix_hashes, range_hashes, utf8_buffer
+from probeflow.llm.hashing import BATCH_BYTES, SEGMENT_BYTES, bounded_batches, mix, prefix_hashes, range_hashes, send_small_batches, utf8_buffer
 from probeflow.sources.shared import stage_table
 
 GRAM = 37
@@ -148,7 +148,7 @@ def _home(ids: np.ndarray) -> np.ndarray:
 
 def _phrases(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, bounds = utf8_buffer(batch.column(1))
             found = []
@@ -232,7 +232,7 @@ def _suffixes(length: int, buckets: int):
     """Hashes of the windows that unsure phrases hold, the first of equal ones per batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, size=BATCH_BYTES // 4):  # of compressed text
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, bounds = utf8_buffer(_decompressed(batch.column(1)))
             lists = batch.column(2)
@@ -314,6 +314,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """The repeated windows of each text (``id``, ``text``), as ``id`` and ``repeated``."""
     if not GRAM < length <= GRAM + 63:
         raise ValueError(f"length must be from {GRAM + 1} to {GRAM + 63}")
+    send_small_batches(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     named = texts.where("id is not null")
@@ -364,10 +365,10 @@ def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     texts = _texts(docs)
 
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "text", "repeated"]
-        return _cut(length)(pa.RecordBatch.from_arrays([b.column(0), _decompressed(b.column(1)), b.column(2)], names=names) for b in batches)
+        parts = bounded_batches(batches, size=BATCH_BYTES // 4)  # of compressed text
+        return _cut(length)(pa.RecordBatch.from_arrays([b.column(0), _decompressed(b.column(1)), b.column(2)], names=names) for b in parts)
 
     return _compressed(texts).join(_repeated_spans(texts, length), "id", "left").select("id", "frame", "repeated").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, runs array<array<long>>, kept binary"
@@ -382,22 +383,24 @@ def without_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     """
 
     names = docs.columns
+    at_text = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = _cut(length)
-        for batch in batches:
-            whole = [batch.schema.get_field_index(name) for name in ("_id", "text", "_repeated")]
+        for batch in bounded_batches(batches, text=at_text):
+            whole = [len(names), at_text, len(names) + 1]
             (done,) = cut(iter([pa.RecordBatch.from_arrays([batch.column(at) for at in whole], names=["id", "text", "repeated"])]))
             texts = [kept.decode(errors="ignore") if removed else text for text, removed, kept in zip(
                 batch.column(whole[1]).to_pylist(), done.column(2).to_pylist(), done.column(4).to_pylist(), strict=True
             )]
-            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(at) for at, name in enumerate(names)]
+            columns = [pa.array(texts, pa.string()) if at == at_text else batch.column(at) for at in range(len(names))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    spans = _repeated_spans(_texts(docs), length).select(F.col("id").alias("_id"), F.col("repeated").alias("_repeated"))
     keyed = docs.withColumn("text", F.col("text").cast("string"))
-    joined = keyed.join(spans, F.col("doc_id").cast("long") == F.col("_id"), "left")
-    return joined.select(*docs.columns, "_id", "_repeated").mapInArrow(run, keyed.schema)
+    spans = _repeated_spans(_texts(docs), length)
+    joined = keyed.join(spans, keyed["doc_id"].cast("long") == spans["id"], "left")
+    numbered = [keyed[f"`{name}`"].alias(f"c{at}") for at, name in enumerate(names)]
+    return joined.select(*numbered, spans["id"], spans["repeated"]).mapInArrow(run, keyed.schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
