@@ -20,8 +20,9 @@ from probeflow.sources.shared import stage_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without a letter.
+    """Drop documents in no language: those without a letter, null texts among them.
 
+    A document goes with all rows of its ``doc_id``; rows without one stay.
     A low score alone is no reason to drop one; texts that repeat a single word have it too.
     """
     model = fit_languages(docs)
@@ -30,27 +31,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     found = identify_languages(docs, model)
     # texts labelled as of unknown language can teach that label, but with a score
     rejected = found.where((F.col("lang_pred") == UNKNOWN) & (F.col("score") == 0)).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected, "doc_id", "left_anti").select([F.col(f"`{name}`") for name in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Blank texts are nobody's duplicates; rows without a ``doc_id`` stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut text that occurs earlier in the corpus; documents with nothing else go."""
+    """Cut text that occurs earlier in the corpus; documents with nothing else, or no text at all, go.
+
+    Rows without a ``doc_id`` keep their whole text.
+    """
     cut = without_repeated_text(docs).where("text rlike '[^\\\\s]'")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents of each source as often as its target weight asks for."""
+    """Take documents of each source as often as its target weight asks for.
+
+    Documents without a source form one of their own; rows without a ``doc_id`` go.
+    """
     return mixed_documents(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document and their places in the training sequences."""
+    """Token ids of every document and their places in the training sequences.
+
+    A document that the mix took several times is packed as often.
+    """
     return pack_best_fit(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
 
 
