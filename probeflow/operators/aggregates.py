@@ -109,16 +109,21 @@ def duration() -> Column:
     return F.try_subtract(F.col("end_time"), F.col("start_time"))
 
 
+def duration_aggregates() -> list[Column]:
+    """Count and exact sum of durations; :func:`with_mean_duration` completes them."""
+    return [F.count(F.lit(1)).alias("event_count"), F.sum(duration().cast("decimal(19,0)")).alias("duration_sum")]
+
+
+def with_mean_duration(totals: DataFrame) -> DataFrame:
+    """Add the mean of :func:`duration_aggregates`, and make their sum a BIGINT (NULL beyond one)."""
+    mean = F.col("duration_sum").cast("double") / F.col("event_count").cast("double")
+    return totals.withColumn("mean_duration", mean).withColumn("duration_sum", F.col("duration_sum").try_cast("bigint"))
+
+
 def duration_totals(messages: DataFrame, size: str, ts: str = "msg_ts") -> DataFrame:
     """Count, exact sum (NULL beyond a BIGINT) and mean of EndTime - StartTime per event type and window."""
-    duration_col = duration()
-    grouped = messages.groupBy("event_type", tumbling(ts, size).alias("window")).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum(duration_col.cast("decimal(19,0)")).alias("duration_sum")
-    )
-    grouped = grouped.withColumn(
-        "mean_duration", F.col("duration_sum").cast("double") / F.col("event_count").cast("double")
-    ).withColumn("duration_sum", F.col("duration_sum").try_cast("bigint"))
-    return _flatten_window(grouped, True, ["event_count", "duration_sum", "mean_duration"])
+    grouped = messages.groupBy("event_type", tumbling(ts, size).alias("window")).agg(*duration_aggregates())
+    return _flatten_window(with_mean_duration(grouped), True, ["event_count", "duration_sum", "mean_duration"])
 
 
 def _flatten_window(df: DataFrame, with_end: bool, values: list[str]) -> DataFrame:

@@ -28,6 +28,8 @@ from probeflow.operators.decode import (
     subscriber,
 )
 from probeflow.operators.messages import distinct_messages
+from probeflow.operators.sessions import activity_sessions
+from probeflow.operators.sip import device_outcomes, sip_messages
 from probeflow.sources import tables
 from probeflow.sources.shared import stage_table
 
@@ -180,6 +182,30 @@ def subscriber_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def subscriber_sessions(spark: SparkSession, folder: str, gap_ms: int = 30_000) -> DataFrame:
+    """Each subscriber's sessions of activity, split where nothing came for more than ``gap_ms``."""
+    return activity_sessions(subscriber_messages(spark, folder), "subscriber", is_failed(), gap_ms)
+
+
+def sip_messages_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The SIP messages of all records, written as a table to the shared folder and read from it."""
+    return stage_table(sip_messages(tables.signal_records(spark, folder)), "sip-messages")
+
+
+def device_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, failures and distinct subscribers per handset software (User-Agent).
+
+    Messages are added up per device and subscriber first, so neither a common
+    device nor the messages without one are counted in a single task.
+    """
+    outcomes = device_outcomes(tables.signal_records(spark, folder))
+    users = outcomes.groupBy("user_agent", "subscriber").agg(F.count("*").alias("messages"), F.count_if(is_failed()).alias("failures"))
+    counts = users.groupBy("user_agent").agg(
+        F.sum("messages").alias("message_count"), F.sum("failures").alias("failed_count"), F.count("subscriber").alias("subscriber_count")
+    )
+    return counts.select("user_agent", "message_count", "failed_count", (F.col("failed_count") / F.col("message_count")).alias("failed_share"), "subscriber_count")
+
+
 def top_subscribers(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
     """The ``top_n`` subscribers with the most messages (ties by subscriber)."""
     counts = subscriber_messages(spark, folder).groupBy("subscriber").agg(F.count(F.lit(1)).alias("message_count"))
