@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from probeflow.plans import configured, jobs, results, settings
 from probeflow.sources import tables
+from tests import model
 
 
 def _pairs(df):
@@ -146,10 +149,71 @@ def test_deployment_runs_from_source_to_sink(spark, sf0001, scratch, job):
         "kafka.ssl.truststore.location": "/made-up/trust.jks",
         "kafka.ssl.truststore.password": "made-up",
     }
-    assert given == [client, client]
+    assert given == [client | {"minPartitions": "1"}, client]
     published = spark.read.parquet(f"{scratch}/topic")
     assert published.columns == ["key", "value"]
     if job in ("FILTER", "ANONYMIZATION"):
         assert _pairs(published) == _pairs(jobs.output_messages(tables.signal_records(spark, sf0001), job))
     else:
         assert published.count() == spark.read.parquet(f"{scratch}/work/output").count() > 0
+
+
+def test_tls_switch_in_any_case():
+    row = {"deployment": "made-up", "operation_type": "ANONYMIZATION", "bootstrap_server": "b:1", "num_stream_threads": "2"}
+    switched = {value: configured.JobSettings.from_row(row | {"tls_enable": value}, None).tls_enable for value in ("true", "TRUE", "True", " true", "yes", "", None)}
+    assert [value for value, on in switched.items() if on] == ["true", "TRUE", "True"]
+
+
+def test_one_broken_deployment_stops_no_other(spark, sf0001, scratch):
+    deployments = [configured.JobSettings(name, "FILTER", "broker:1", 1, jobs.DEFAULT_FILTER_POINTER, jobs.DEFAULT_FILTER_VALUES) for name in ("one", "broken", "other")]
+    starts = []
+
+    def source(settings, options):
+        starts.append(settings.deployment)
+        records = tables.signal_records_stream(spark, sf0001)
+        # made up for the test: this deployment cannot read its topic
+        return records.withColumn("payload", F.raise_error(F.lit("no topic"))) if settings.deployment == "broken" else records
+
+    def sink(settings, messages, options):
+        return messages.writeStream.format("parquet").option("path", f"{scratch}/{settings.deployment}")
+
+    def run():
+        return configured.run_deployments(spark, deployments, f"{scratch}/work", source, sink, available_now=True, restarts=1)
+
+    found = run()
+    assert found["one"] is None and found["other"] is None and "no topic" in found["broken"]
+    assert sorted(starts) == ["broken", "broken", "one", "other"]
+    want = _pairs(jobs.output_messages(tables.signal_records(spark, sf0001), "FILTER"))
+    run()  # goes on from the checkpoints, so nothing is published again
+    for name in ("one", "other"):
+        assert _pairs(spark.read.parquet(f"{scratch}/{name}")) == want
+
+
+def test_current_deployments(spark, sf0001):
+    rows = {row.deployment: row for row in configured.run_current_deployments(spark, sf0001).collect()}
+    valid = {row.revision_id: row.is_valid for row in settings.validate_job_settings(spark, sf0001).collect()}
+    latest = {row.deployment: row for row in settings.latest_job_settings(spark, sf0001).collect()}
+    assert {name: (row.revision_id, row.operation_type) for name, row in rows.items()} == {name: (row.revision_id, row.operation_type) for name, row in latest.items()}
+    records = model.load_records(sf0001)
+    last = max(r.ts for r in records if not r.bad_counters())
+    bad = {
+        "FILTER": lambda r: not r.valid, "ANONYMIZATION": lambda r: r.token() is None, "BASIC_BLOCK_AGGREGATION": model.Record.bad_counters,
+        "UNBIASED_BLOCK_AGGREGATION": model.Record.bad_histogram, "AVERAGING_BLOCK_AGGREGATION": model.Record.bad_duration,
+    }
+    for name, row in rows.items():
+        assert row.started == valid[row.revision_id]
+        assert row.tls_enabled == ((latest[name].tls_enable or "").lower() == "true")
+        if not row.started:
+            assert (row.published_count, row.rejected_count) == (None, None)
+            continue
+        job = row.operation_type
+        assert row.rejected_count == sum(map(bad[job], records)), name
+        if job == "FILTER":
+            deployment = configured.load_job_settings(spark, sf0001, name)
+            kept = jobs.output_messages(tables.signal_records(spark, sf0001), job, deployment.pointer, deployment.values)
+            assert row.published_count == kept.count(), name
+        elif job == "ANONYMIZATION":
+            assert row.published_count == sum(r.token() is not None for r in records)
+        elif job == "BASIC_BLOCK_AGGREGATION":
+            windows = {(r.event_type, model.window_start(r.ts, 1)) for r in records if not r.bad_counters()}
+            assert row.published_count == sum(start + timedelta(seconds=1) <= model.naive(last) for _, start in windows)

@@ -169,3 +169,26 @@ def test_record_streams_equal_batch_jobs(spark, sf001, odd):
             got = sorted(tuple(r) for r in stream_fn(spark, folder).select(*tables.ENVELOPE_COLUMNS).collect())
             want = sorted(tuple(r) for r in batch_fn(spark, folder).select(*tables.ENVELOPE_COLUMNS).collect())
             assert got == want
+
+
+def test_mean_duration_survives_extreme_durations(spark, scratch):
+    source, paths = f"{scratch}/src", streams.StreamPaths.under(f"{scratch}/job")
+    extreme = {"StartTime": 0, "EndTime": 9 * 10**18}
+    _add_file(spark, source, [_record(0, 100, **extreme), _record(1, 200, **extreme), _record(2, 1100, StartTime=1, EndTime=4), _record(3, 5000, StartTime=0, EndTime=0)])
+    streams.run_to_end(streams.start_job(spark, "AVERAGING_BLOCK_AGGREGATION", tables.signal_records_stream(spark, source), paths))
+    found = {row.event_count: (row.duration_sum, row.mean_duration) for row in spark.read.parquet(paths.output).collect()}
+    assert found == {2: (None, 9e18), 1: (3, 3.0)}
+
+
+def test_failure_alerts_of_closed_minutes(spark, scratch):
+    # 20 messages, half of them failed, reach both limits; 19 do not, nor does a share below a half
+    failure = {"Result": 1, "Cause": {"ErrorCode": 500}}
+    groups = {"at both limits": (20, 10), "too few": (19, 19), "rarely": (40, 19), "still open": (30, 30)}
+    rows = []
+    for name, (count, failed) in groups.items():
+        for i in range(count):
+            at = 61_000 if name == "still open" else 1000 + i
+            rows.append(_record(len(rows), at, EventId=name, **(failure if i < failed else {})))
+    _add_file(spark, f"{scratch}/src", rows)
+    found = streams.failure_spike_alerts_stream(spark, f"{scratch}/src").collect()
+    assert [tuple(row) for row in found] == [("at both limits", T0, 20, 10, 0.5)]
