@@ -20,6 +20,8 @@ from probeflow.operators.decode import (
     decode_messages,
     subscriber,
 )
+from probeflow.operators.watchlist import watchlist_matches
+from probeflow.sources.shared import stage_table
 
 # Replacement text written over every occurrence of the subscriber number.
 MASK = "xxxxxx"
@@ -178,3 +180,15 @@ def record_results(records: DataFrame, job: str, pointer: str = DEFAULT_FILTER_P
         F.when(published, text).alias("out"), reason.alias("reason"), F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
     )
     return results.filter(F.col("out").isNotNull() | F.col("reason").isNotNull())
+
+
+def filter_by_watchlist(records: DataFrame, watchlist: DataFrame, pointer: str = DEFAULT_FILTER_POINTER) -> DataFrame:
+    """Each distinct message with every string of ``watchlist`` (one column) that its text at ``pointer`` contains.
+
+    Keeps the messages that :func:`filter_records` keeps with these strings as values.
+    """
+    envelope = ["topic_partition", "msg_offset", "msg_key", "msg_ts"]
+    flagged = with_pointer_field(records, envelope, pointer).where("valid_json").drop("valid_json")
+    texts = stage_table(flagged.distinct(), "watched-texts")
+    found = stage_table(watchlist_matches(texts.select("pointer_text"), watchlist), "watched-texts")
+    return texts.join(found, F.col("pointer_text") == F.col("text")).select("topic_partition", "msg_offset", "watched", "msg_key", "msg_ts")

@@ -9,6 +9,8 @@ collapse before any shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +31,14 @@ from probeflow.operators.decode import (
 )
 from probeflow.operators.messages import distinct_messages
 from probeflow.operators.sessions import activity_sessions
+from probeflow.operators.shifts import mean_shifts
 from probeflow.operators.sip import device_outcomes, sip_messages
+from probeflow.session import shared_work_dir
 from probeflow.sources import tables
 from probeflow.sources.shared import stage_table
 
 HOUR = "1 hour"
+SKETCH_SIZE = 14  # binary logarithm of a sketch's registers: about 1% error
 MINUTE = "1 minute"
 
 
@@ -206,6 +211,48 @@ def device_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("user_agent", "message_count", "failed_count", (F.col("failed_count") / F.col("message_count")).alias("failed_share"), "subscriber_count")
 
 
+def store_subscriber_sketches(spark: SparkSession, folder: str, table: str) -> None:
+    """Write one summary of distinct subscribers per event type and hour to ``table``.
+
+    Hours that are stored again replace their earlier summaries.
+    """
+    hour = F.date_format("msg_ts", "yyyy-MM-dd-HH").alias("hour")
+    messages = subscriber_messages(spark, folder).filter(present("event_type_type"))
+    hourly = messages.groupBy("event_type", hour).agg(
+        F.count(F.lit(1)).alias("message_count"), F.hll_sketch_agg("subscriber", F.lit(SKETCH_SIZE)).alias("sketch")
+    )
+    hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(table)
+
+
+def daily_distinct_subscribers(spark: SparkSession, table: str) -> DataFrame:
+    """Messages and distinct subscribers per event type and day, and per day (event type NULL), from stored summaries alone."""
+    hourly = spark.read.schema("event_type string, message_count bigint, sketch binary, hour string").parquet(table)
+    days = hourly.withColumn("day", F.to_date(F.substring("hour", 1, 10)))
+    values = [F.sum("message_count").alias("message_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("subscriber_estimate")]
+    total = days.groupBy("day").agg(*values).select(F.lit(None).cast("string").alias("event_type"), "day", "message_count", "subscriber_estimate")
+    return days.groupBy("event_type", "day").agg(*values).union(total)
+
+
+def stored_subscriber_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily distinct subscribers, by way of hourly summaries stored in the shared folder."""
+    table = f"{shared_work_dir(spark)}/subscriber-sketches/{uuid.uuid4().hex}"
+    store_subscriber_sketches(spark, folder, table)
+    return daily_distinct_subscribers(spark, table)
+
+
+def duration_shift_alerts(spark: SparkSession, folder: str, slack: int = 200, threshold: int = 10_000) -> DataFrame:
+    """Episodes in which an event type's durations (ms) stay above its usual mean."""
+    good = decoded_distinct(spark, folder, ~bad_for_duration(), agg.DURATION_INPUTS)
+    # written once: each type's mean is needed before its first message is judged
+    duration = F.col("end_time").cast("decimal(19,0)") - F.col("start_time").cast("decimal(19,0)")
+    values = stage_table(good.select("event_type", "msg_ts", "topic_partition", "msg_offset", duration.alias("value")), "durations")
+    shifts = mean_shifts(values, "event_type", ["msg_ts", "topic_partition", "msg_offset"], slack, threshold)
+    return shifts.select(
+        "event_type", "first.topic_partition", "first.msg_offset", "started_at", F.col("first.msg_ts").alias("alerted_at"),
+        "message_count", F.col("peak_excess").try_cast("bigint").alias("peak_excess"),
+    )
+
+
 def top_subscribers(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
     """The ``top_n`` subscribers with the most messages (ties by subscriber)."""
     counts = subscriber_messages(spark, folder).groupBy("subscriber").agg(F.count(F.lit(1)).alias("message_count"))
