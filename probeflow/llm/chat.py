@@ -24,7 +24,6 @@ TRAINED_ROLE = "assistant"
 # strings with a meaning in this or other common chat templates
 CONTROL = re.compile(r"\\|(?=</?s>|\[/?INST\]|<</?SYS>>)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_TURN = re.compile(r"<s>([^\n]*)\n((?:[^\\<]|\\.|<(?!/s>))*)</s>", re.DOTALL)
 BATCH_CHARS = 8 << 20
 
 _EXAMPLES = "conv_id long, example int, text string, loss_start int, loss_end int, last boolean"
@@ -49,10 +48,28 @@ def format_turn(role: str, text: str) -> tuple[str, int, int]:
     return head + body + CLOSE, len(head), len(head) + len(body)
 
 
-def read_turns(text: str) -> list[tuple[str, str]]:
-    """Roles and texts of a formatted example."""
-    role = lambda part: _ESCAPED.sub(lambda found: "\n" if found[1] == "n" else found[1], part)
-    return [(role(found[1]), unescape(found[2])) for found in _TURN.finditer(text)]
+def _end_of_turn(text: str, start: int) -> int:
+    """Where the first closing mark from ``start`` on stands that no backslash escapes."""
+    end = text.find(CLOSE, start)
+    while end >= 0:
+        before = end
+        while before > start and text[before - 1] == "\\":
+            before -= 1
+        if (end - before) % 2 == 0:
+            return end
+        end = text.find(CLOSE, end + 1)
+    raise ValueError("a turn is not closed")
+
+
+def read_turns(text: str) -> Iterator[tuple[str, str]]:
+    """Roles and texts of a formatted example, one by one."""
+    start = 0
+    while start < len(text):
+        body = text.index("\n", start) + 1
+        end = _end_of_turn(text, body)
+        role = _ESCAPED.sub(lambda found: "\n" if found[1] == "n" else found[1], text[start + len(OPEN) : body - 1])
+        yield role, unescape(text[body:end])
+        start = end + len(CLOSE)
 
 
 def examples_of(turns: list[tuple[str, str]]) -> Iterator[tuple[str, int | None, int | None]]:
@@ -128,9 +145,13 @@ def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for values in zip(*batch.columns, strict=True):
                 conv_id, example, text, start, end, last = (value.as_py() for value in values)
-                turns = read_turns(text) if last else None
-                digest = hashlib.sha256("".join(f"{role}\n{said}\n" for role, said in turns).encode()).hexdigest() if last else None
-                yield conv_id, example, len(turns) if last else None, digest, "" if start is None else unescape(text[start:end]), len(text)
+                turns, digest = 0, hashlib.sha256()
+                for role, said in read_turns(text) if last else ():
+                    turns += 1
+                    for part in (role, "\n", said, "\n"):
+                        digest.update(part.encode())
+                loss = "" if start is None else unescape(text[start:end])
+                yield conv_id, example, turns if last else None, digest.hexdigest() if last else None, loss, len(text)
 
     return _batched(rows(), schema, 4)
 

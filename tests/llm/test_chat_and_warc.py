@@ -1,6 +1,7 @@
 """Exact round trips of chat examples and web archives. All content is made up."""
 
 import hashlib
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,10 +16,20 @@ TRICKY = st.lists(st.sampled_from(["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>"
 @given(st.lists(st.tuples(st.one_of(st.sampled_from(["user", "assistant"]), TRICKY), TRICKY), min_size=1, max_size=6))
 def test_turns_read_back(turns):
     examples = list(examples_of(turns))
-    assert read_turns(examples[-1][0]) == turns
+    assert list(read_turns(examples[-1][0])) == turns
     assert [unescape(text[a:b]) for text, a, b in examples if a is not None] == [text for role, text in turns if role == "assistant"]
 
 
+def test_long_turns_are_read_in_little_memory():
+    said = "word </s> \\\\ " * 100_000 + "x" * 9_000_000
+    (written, _, _), = examples_of([("assistant", said)])
+    tracemalloc.start()
+    assert list(read_turns(written)) == [("assistant", said)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * len(written)
+
+
 def test_only_the_last_reply_is_trained(spark):
     rows = [(1, 2, "assistant", "B"), (1, 0, "user", "a"), (1, 1, "assistant", "A"), (1, 3, "user", None), (2, 0, None, "x"), (None, 0, "assistant", "y")]
     examples = prefix_examples(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("conv_id", "example").collect()
