@@ -13,8 +13,9 @@ A field is read twice from the (small) text of the object holding it:
 
 Spark's parsers accept more than JSON and rewrite numbers (``1.50`` as ``1.5``).
 So every number outside strings is first turned into a string behind
-:data:`NUMBER_MARK`, which keeps its digits through any parse, and the record is
-parsed strictly, as the first of two array elements: text after the record
+:data:`NUMBER_MARK`, which keeps its digits through any parse (where the type of
+a field is read as well, only in records that may hold a number that a parse
+rewrites, see :func:`mark_rewritten_numbers`), and the record is parsed strictly, as the first of two array elements: text after the record
 would move or break the second.
 
 A large record is scanned once, for its validity and the text of the subtree
@@ -53,6 +54,16 @@ def mark_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')
 
 
+# A number that a parse may rewrite or refuse: with a fraction or exponent, minus zero, or very long.
+# Text inside a string can look like one; its record is then marked without need.
+_REWRITTEN = r"[:,\[][ \t\r\n]*+-?(?:[0-9]++[.eE]|[0-9]{500}|(?<=-)0)"
+
+
+def mark_rewritten_numbers(text: Column) -> Column:
+    """Like :func:`mark_numbers`, but records holding only plain integers stay as they are."""
+    return F.when(text.rlike(_REWRITTEN), mark_numbers(text)).otherwise(text)
+
+
 def without_mark(text: Column) -> Column:
     """A string as stored, or a marked number as written."""
     return F.when(text.startswith(NUMBER_MARK), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
@@ -91,7 +102,7 @@ def json_type_of(raw: Column, variant: Column) -> Column:
         .when(schema.startswith("OBJECT"), F.lit("object"))
         .when(schema.startswith("ARRAY"), F.lit("array"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(~text.startswith(NUMBER_MARK), F.lit("string"))
+        .when((schema == "STRING") & ~text.startswith(NUMBER_MARK), F.lit("string"))
         .when(without_mark(text).rlike(INTEGER_TEXT), F.lit("integer"))
         .otherwise(F.lit("decimal"))
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probeflow.functions.json_fields import json_type_of, long_by_type, mark_numbers, materialize, member, text_by_type, top_level, validity
+from probeflow.functions.json_fields import json_type_of, long_by_type, mark_rewritten_numbers, materialize, member, text_by_type, top_level, validity
 from probeflow.session import apply_required_conf
 
 HEADER = "eventRecordHeader"
@@ -86,7 +86,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partiti
     apply_required_conf(messages.sparkSession)
     keep = list(keep)
     marked = F.col("_marked")
-    df = messages.select(*keep, mark_numbers(F.col("payload")).alias("_marked"))
+    df = messages.select(*keep, mark_rewritten_numbers(F.col("payload")).alias("_marked"))
     df = df.select(*keep, marked, top_level(marked, [HEADER]).alias("_top"))
     df = df.select(*keep, validity(marked, F.col("_top")).alias("valid_json"), member(F.col("_top"), HEADER).alias("_hdr"))
     hdr = F.when(F.col("valid_json"), F.col("_hdr"))
