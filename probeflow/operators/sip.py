@@ -88,7 +88,7 @@ def sip_messages(records: DataFrame) -> DataFrame:
 
 
 def device_outcomes(records: DataFrame) -> DataFrame:
-    """Per distinct message with a Result: its Result text, handset software and subscriber number.
+    """Per distinct message with a Result: its event type, Result text, handset software and subscriber number.
 
     ``user_agent`` is the first value of the first User-Agent header that has one, over
     all SIP messages in order; NULL without such a header.
@@ -99,6 +99,7 @@ def device_outcomes(records: DataFrame) -> DataFrame:
     served = _at(F.col("header"), "$.KeyIds.ServedUser")
     user = F.when(json_type_of(_at(served, "$", "string"), served) == "string", _text(served))
     outcomes = materialize(_parsed(records, key).where("valid_json"), key, [
+        _text(_at(F.col("header"), "$.EventId")).alias("event_type"),
         _text(_at(F.col("header"), "$.Result")).alias("result_text"),
         F.get(F.get(agents, F.lit(0))["values"], F.lit(0)).alias("user_agent"),
         F.when(F.length(user) >= SERVED_USER_MIN_LENGTH, F.substring(user, SUBSCRIBER_START, SUBSCRIBER_LENGTH)).alias("subscriber"),

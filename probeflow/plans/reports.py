@@ -29,7 +29,9 @@ from probeflow.operators.decode import (
     present,
     subscriber,
 )
+from probeflow.operators.hotspots import failure_groups
 from probeflow.operators.messages import distinct_messages
+from probeflow.operators.recovery import recovered_failures
 from probeflow.operators.sessions import activity_sessions
 from probeflow.operators.shifts import mean_shifts
 from probeflow.operators.sip import device_outcomes, sip_messages
@@ -211,6 +213,29 @@ def device_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("user_agent", "message_count", "failed_count", (F.col("failed_count") / F.col("message_count")).alias("failed_share"), "subscriber_count")
 
 
+def failure_hotspots(spark: SparkSession, folder: str, min_messages: int = 20, min_lift: float = 1.5) -> DataFrame:
+    """What failing messages have in common: event type, handset software, topic partition or any mix of these.
+
+    Messages are added up per combination before the groups are formed, so a
+    common event type or device costs no more than a rare one.
+    """
+    outcomes = device_outcomes(tables.signal_records(spark, folder)).where("event_type is not null")
+    attributes = ["event_type", "user_agent", "topic_partition"]
+    counts = outcomes.groupBy(*attributes).agg(F.count("*").alias("messages"), F.count_if(is_failed()).alias("failures"))
+    return failure_groups(stage_table(counts, "failure-hotspots"), attributes, min_messages, min_lift)
+
+
+def failure_recovery_report(spark: SparkSession, folder: str, within_ms: int = 300_000) -> DataFrame:
+    """Per event type and error code, the failures that the same subscriber overcame within ``within_ms``.
+
+    A success of the same event type in any topic partition counts, if it came later.
+    """
+    good = ~bad_for_anonymization() & present("event_type_type") & present("result_type")
+    messages = decoded_distinct(spark, folder, good, ["served_user", "event_type", "result_text", "error_code_text"])
+    named = messages.select("msg_ts", subscriber().alias("subscriber"), "event_type", "result_text", F.col("error_code_text").alias("error_code"))
+    return recovered_failures(named, ["subscriber", "event_type"], is_failed(), "error_code", within_ms)
+
+
 def store_subscriber_sketches(spark: SparkSession, folder: str, table: str) -> None:
     """Write one summary of distinct subscribers per event type and hour to ``table``.
 
