@@ -6,8 +6,11 @@ query ``q`` and a group with pivot ``p`` and radius ``r`` no member scores above
 ``q.p + |q| r``; and since pivots are data vectors, the ``k``-th best score of
 ``q`` among them is a score it reaches in any case. Queries therefore go only to
 the groups whose bound reaches that score, and each group is solved locally.
-Large groups are cut into blocks of bounded size, so one common vector cannot
-fill a task.
+
+Queries are grouped by their own pivots too. Neighbouring groups of few queries share a
+part, and a group of many is cut into several; a group of vectors is copied only to
+the parts with a query that reaches it. Large groups of vectors are cut into blocks of
+bounded size, so one common vector cannot fill a task.
 """
 
 from __future__ import annotations
@@ -68,7 +71,7 @@ def _reach(pivot_ids: np.ndarray, pivots: np.ndarray, groups: np.ndarray, radius
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
             queries = _matrix(batch.column(1), pivots.shape[1])
             scores = inner_products(queries, pivots).astype(float)
             others = np.where(ids[:, None] == pivot_ids, -np.inf, scores)
@@ -78,13 +81,31 @@ def _reach(pivot_ids: np.ndarray, pivots: np.ndarray, groups: np.ndarray, radius
             slack = 1e-6 + 1e-9 * (np.abs(scores[:, groups]) + length * radius)  # rounding of the bound
             query, place = np.nonzero(bound + slack >= sure[:, None])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(query)), batch.column(1).take(pa.array(query)), pa.array(groups[place], pa.int32())],
-                names=["id", "vector", "group"],
+                [*(column.take(pa.array(query)) for column in batch.columns), pa.array(groups[place], pa.int32())],
+                names=["id", "vector", "part", "group"],
             )
 
     return run
 
 
+def query_parts(pivots: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """First part and number of parts for the queries of each pivot, about ``size`` queries to a part.
+
+    Pivots are taken along a chain of near neighbours, so that the queries of a part are alike.
+    """
+    centres = pivots.astype(float)
+    parts, left, part, filled, at = [(0, 1)] * len(counts), set(range(len(counts))), 0, 0, 0
+    while left:
+        at = min(left, key=lambda other: (((centres[other] - centres[at]) ** 2).sum(), other))
+        left.remove(at)
+        if filled and filled + counts[at] > size:
+            part, filled = part + 1, 0
+        pieces = max(-(-int(counts[at]) // size), 1)
+        parts[at] = (part, pieces)
+        part, filled = part + pieces - 1, size if pieces > 1 else filled + counts[at]
+    return parts
+
+
 def _solve(k: int, width: int):
     """The ``k`` best vectors of one block for each query sent to it."""
 
@@ -137,23 +158,25 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 10)
     if not drawn:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
     assigned = stage_table(whole.mapInArrow(_assign(pivots), schema), "voronoi")
-    summary = assigned.groupBy("group").agg(F.count("*").alias("size"), F.max("away").alias("radius")).orderBy("group").collect()
+    summary = assigned.groupBy("group").agg(
+        F.count("*").alias("size"), F.max("away").alias("radius"), F.count_if(is_query).alias("queries")
+    ).orderBy("group").collect()  # one row per pivot at most
     groups = np.array([row["group"] for row in summary])
     radius = np.array([row["radius"] for row in summary])
-    blocks = F.broadcast(  # one row per pivot at most
-        vectors.sparkSession.createDataFrame([(row["group"], row["size"] // BLOCK + 1) for row in summary], "group int, blocks int")
-    )
-    queries = assigned.where(is_query).select("id", "vector")
-    query_blocks = queries.count() // QUERY_BLOCK + 1
+    parts = query_parts(pivots[groups], np.array([row["queries"] for row in summary]), QUERY_BLOCK)
+    plan = [(row["group"], row["size"] // BLOCK + 1, *own) for row, own in zip(summary, parts, strict=True)]
+    blocks = F.broadcast(vectors.sparkSession.createDataFrame(plan, "group int, blocks int, first int, pieces int"))
+    part = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("pieces"))).cast("int").alias("part")
+    queries = assigned.where(is_query).join(blocks, "group").select("id", "vector", part)
     reach = _reach(np.array([row["id"] for row in drawn]), pivots, groups, radius, k)
-    sent = (
-        queries.mapInArrow(reach, "id long, vector array<long>, group int")
-        .join(blocks, "group")
-        .select("id", "vector", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("part"))
+    reaching = queries.mapInArrow(reach, "id long, vector array<long>, part int, group int")
+    sent = reaching.join(blocks, "group").select(
+        "id", "vector", "group", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     )
-    held = assigned.join(blocks, "group").select(
-        "id", "vector", "group", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("part"),
+    # one row per pivot, with at most one number per QUERY_BLOCK / 2 queries and per pivot
+    wanted = F.broadcast(reaching.groupBy("group").agg(F.collect_set("part").alias("parts")))
+    held = assigned.join(blocks, "group").join(wanted, "group").select(
+        "id", "vector", "group", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), F.explode("parts").alias("part")
     )
     keys = ["group", "block", "part"]
     found = sent.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(_solve(k, width), "query_id long, id long, score long")
