@@ -13,6 +13,7 @@ from probeflow.operators.decode import is_failed
 from probeflow.operators.sessions import activity_sessions
 from probeflow.operators.sip import device_outcomes, sip_messages
 from probeflow.plans import reports
+from probeflow.sources import tables
 from tests import model
 
 
@@ -123,3 +124,10 @@ def test_unexpected_shapes(spark):
     assert sorted(map(plain, sip_messages(records).collect()), key=lambda r: r[:3]) == [row for r in expected for row in sip_rows(r)]
     found = {row.msg_offset: row.user_agent for row in device_outcomes(records).collect()}
     assert found == {r.offset: device_of(r) for r in expected if r.valid and r.result is not model.MISSING}
+
+
+def test_sip_array_is_taken_apart_once(spark, sf0001):
+    records = tables.signal_records(spark, sf0001)
+    for rows in (sip_messages(records), device_outcomes(records)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("$.SipMessages") == 1 and "$.HeaderFields" not in plan
