@@ -26,7 +26,8 @@ from probeflow.sources.shared import stage_table
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
+CACHED_PIECES = 600_000
 TEXT_SLICE = 2 << 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -49,7 +50,8 @@ class WordTokens(dict):
     The tokenizer never merges across white space, so a text's ids are those of
     its words in a row. Most words of a corpus repeat, and a lookup is far
     cheaper than tokenising. The table is emptied when it is full; that changes
-    the speed only.
+    the speed only. What words are made of is kept longer, as ids in bytes: the
+    same few pieces, with other capitals and punctuation, make up most new words.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,30 +60,30 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
+        self.pieces: dict[str, bytes] = {}  # of words in lower case, without punctuation
         self._clear()
 
     def _clear(self) -> None:
         self.clear()
-        self.pieces: dict[str, list[int]] = {}  # of words in lower case, without punctuation
         self.ids = array("I")
         self.starts = array("q", [0])
 
-    def _encode(self, word: str) -> list[int]:
+    def _encode(self, word: str) -> bytes:
         # plain printable Latin words need no normaliser: lower case is all it would do
         if word.isprintable() and max(word) < "ɐ" and "<|" not in word:
             lower = word.lower()
             pieces = [lower] if lower.isalpha() else _SPLIT.findall(lower)
-            return [token for piece in pieces for token in self.pieces.get(piece) or self._encode_piece(piece)]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+            return b"".join([self.pieces.get(piece) or self._encode_piece(piece) for piece in pieces])
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
         letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-        self.pieces[piece] = ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        self.pieces[piece] = ids = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
         return ids
 
     def __missing__(self, word: str) -> int:
         if word:
-            self.ids.extend(self._encode(word))
+            self.ids.frombytes(self._encode(word))
         self.starts.append(len(self.ids))
         self[word] = place = len(self.starts) - 2
         return place
@@ -90,6 +92,8 @@ class WordTokens(dict):
         """Ids of all texts in a row, each text ended by id 0, and the texts' bounds."""
         if len(self) > CACHED_WORDS:
             self._clear()
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces.clear()
         places, counts = array("i"), []
         for text in texts:
             words = text.replace("\n", " ").split(" ")

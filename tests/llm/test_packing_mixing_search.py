@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -138,3 +139,15 @@ def test_documents_tell_how_many_fingerprints_are_near(spark, scratch):
     near = {own: sum((own ^ other).bit_count() <= 3 for other in prints) - 1 for own in prints}
     assert len(rows) == len(docs) and max(near.values()) > 0 and min(near.values()) == 0
     assert [r.near_prints for r in rows] == [near[int(r.fingerprint, 16)] for r in rows]
+
+
+def test_word_lookup_holds_little_memory():
+    words = WordTokens(TOKENIZER)
+    tracemalloc.start()
+    try:
+        for start in range(0, 500_000, 50_000):
+            words.encode([" ".join(f"w{n}" for n in range(start, start + 50_000))])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 60 << 20
