@@ -189,8 +189,11 @@ def test_one_broken_deployment_stops_no_other(spark, sf0001, scratch):
         assert _pairs(spark.read.parquet(f"{scratch}/{name}")) == want
 
 
-def test_current_deployments(spark, sf0001):
+def test_current_deployments(spark, sf0001, monkeypatch):
+    reads, stream = [], tables.signal_records_stream
+    monkeypatch.setattr(tables, "signal_records_stream", lambda *args: reads.append(args) or stream(*args))
     rows = {row.deployment: row for row in configured.run_current_deployments(spark, sf0001).collect()}
+    assert len(reads) == 1  # the records are parsed once, not once per deployment
     valid = {row.revision_id: row.is_valid for row in settings.validate_job_settings(spark, sf0001).collect()}
     latest = {row.deployment: row for row in settings.latest_job_settings(spark, sf0001).collect()}
     assert {name: (row.revision_id, row.operation_type) for name, row in rows.items()} == {name: (row.revision_id, row.operation_type) for name, row in latest.items()}
