@@ -11,13 +11,14 @@ rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,32 +27,40 @@ from probeflow.sources.shared import stage_table
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 200_000
 CACHED_PIECES = 600_000
+CACHED_CHARS = 40  # longer words hardly repeat
 TEXT_SLICE = 2 << 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _PLAN_SCHEMA = "length long, first_rank long, pieces long, first_sequence long, offset long"
 
-# the tokenizer's own split pattern
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# Words of these characters need no normaliser: lower case is all it would do.
+_PLAIN = re.compile("[\n -~¡-¬®-ɏ]*+")
+# the tokenizer's own split pattern, for such words in lower case
+_LETTERS, _DIGITS = "a-zªµºß-öø-ʯⱥⱦ", "0-9²³¹¼½¾"
+_SPLIT = re.compile(f"[{_LETTERS}]++|'(?:[stmd]|re|ve|ll)|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]++")
 
 
-def _byte_letters() -> dict[int, str]:
+def _is_plain(text: str) -> bool:
+    return _PLAIN.fullmatch(text) is not None and "<|" not in text
+
+
+def _byte_letters() -> list[str]:
     """Byte-level BPE alphabet: printable Latin-1 stands for itself, the rest follows from U+0100 on."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [byte for byte in range(256) if byte not in plain]
-    return {byte: chr(256 + place) for place, byte in enumerate(others)}
+    return [chr(byte if byte in plain else 256 + others.index(byte)) for byte in range(256)]
 
 
 class WordTokens(dict):
-    """Token ids of whole words, looked up or tokenised on first sight.
+    """Token ids of words, as bytes, looked up or tokenised on first sight.
 
     The tokenizer never merges across white space, so a text's ids are those of
-    its words in a row. Most words of a corpus repeat, and a lookup is far
-    cheaper than tokenising. The table is emptied when it is full; that changes
-    the speed only. What words are made of is kept longer, as ids in bytes: the
-    same few pieces, with other capitals and punctuation, make up most new words.
+    its words in a row. Most words of a corpus repeat, so the words of many texts
+    are first reduced to the distinct ones. Of these, only the pieces that the
+    tokenizer splits words into are kept for later texts: the same few, with other
+    capitals and punctuation, make up most new words. The table is emptied when it
+    is full; that changes the speed only.
     """
 
     def __init__(self, path: str) -> None:
@@ -59,52 +68,39 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.pieces: dict[str, bytes] = {}  # of words in lower case, without punctuation
-        self._clear()
-
-    def _clear(self) -> None:
-        self.clear()
-        self.ids = array("I")
-        self.starts = array("q", [0])
 
-    def _encode(self, word: str) -> bytes:
-        # plain printable Latin words need no normaliser: lower case is all it would do
-        if word.isprintable() and max(word) < "ɐ" and "<|" not in word:
+    def __missing__(self, word: str) -> bytes:
+        if _is_plain(word):
             lower = word.lower()
             pieces = [lower] if lower.isalpha() else _SPLIT.findall(lower)
-            return b"".join([self.pieces.get(piece) or self._encode_piece(piece) for piece in pieces])
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-
-    def _encode_piece(self, piece: str) -> bytes:
-        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-        self.pieces[piece] = ids = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
-        return ids
-
-    def __missing__(self, word: str) -> int:
-        if word:
-            self.ids.frombytes(self._encode(word))
-        self.starts.append(len(self.ids))
-        self[word] = place = len(self.starts) - 2
-        return place
+            if pieces != [word]:
+                return b"".join([self[piece] for piece in pieces])
+            letters = word if word.isascii() else "".join([self.letters[byte] for byte in word.encode()])
+            ids = [token.id for token in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        found = array("I", ids).tobytes()
+        if len(word) <= CACHED_CHARS:
+            self[word] = found
+        return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text ended by id 0, and the texts' bounds."""
-        if len(self) > CACHED_WORDS:
-            self._clear()
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        places, counts = array("i"), []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            places.extend(map(self.__getitem__, words))
-            counts.append(len(words))
-        place, starts = np.frombuffer(places, dtype=np.int32), np.frombuffer(self.starts, dtype=np.int64)
-        sizes = starts[place + 1] - starts[place]
-        ends = np.cumsum(sizes)
-        source = np.repeat(starts[place] - ends + sizes, sizes) + np.arange(ends[-1])
-        bounds = np.concatenate([[0], ends[np.cumsum(counts) - 1]])
-        ids = np.frombuffer(self.ids, dtype=np.uint32)[source] if len(source) else np.zeros(0, dtype=np.uint32)
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        # in lower case, fewer words are distinct
+        spaced = [(text.lower() if _is_plain(text) else text).replace("\n", " ") for text in texts]
+        words = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
+        distinct = words.flatten().dictionary_encode()
+        found = [self[word] for word in distinct.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        starts, place = np.cumsum(lengths) - lengths, distinct.indices.to_numpy()
+        sizes = lengths[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        source = np.repeat(starts[place] - ends[:-1], sizes) + np.arange(ends[-1])
+        ids, bounds = np.frombuffer(b"".join(found), dtype=np.uint32)[source], ends[words.offsets.to_numpy()]
         return np.insert(ids, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 

@@ -15,7 +15,7 @@ from probeflow.llm import fingerprints
 from probeflow.llm.fingerprints import documents_fingerprints, fingerprint_documents, pairs_within, with_edited_texts
 from probeflow.llm.mixing import capped_targets, mix_sources, mixed_documents
 from probeflow.llm.nearest import nearest_by_inner_product
-from probeflow.llm.packing import TOKENIZER_FILE, WordTokens, pack_best_fit, plan_best_fit, tokenized_pieces
+from probeflow.llm.packing import CACHED_CHARS, TOKENIZER_FILE, WordTokens, pack_best_fit, plan_best_fit, tokenized_pieces
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
 
@@ -151,3 +151,23 @@ def test_word_lookup_holds_little_memory():
     finally:
         tracemalloc.stop()
     assert held < 60 << 20
+
+
+def test_every_plain_character_splits_words_as_the_tokenizer_does():
+    words = WordTokens(TOKENIZER)
+    texts = [form for code in range(0x260) for form in (f"a{chr(code)}b", f"{chr(code)}'s 7{chr(code)}{chr(code)}.", f"we{chr(code)}\u2019ll \"'ll")]
+    ids, bounds = words.encode(texts)
+    for text, low, high in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[low:high].tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, 0], text
+
+
+def test_texts_share_the_work_on_repeated_words(monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(WordTokens, "__missing__", lambda self, word, look_up=WordTokens.__missing__: looked_up.append(word) or look_up(self, word))
+    words = WordTokens(TOKENIZER)
+    # made-up words: the same twelve in capitals, with punctuation and plain, again and again
+    texts = [" ".join(form(f"{a}{b}") for a in "xyz" for b in "klmn") for form in (str, str.upper, str.title, "{},".format) for _ in range(50)]
+    words.encode(texts)
+    assert len(looked_up) <= 12 + 12 + 1
+    words.encode(["\u6f6e" * 5000])  # a script without spaces
+    assert max(map(len, words)) <= CACHED_CHARS
