@@ -8,11 +8,13 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from probeflow.operators import aggregates as agg
 from probeflow.operators.decode import bad_for_counters, bad_for_duration, bad_for_histogram, decode_messages
 from probeflow.operators.messages import distinct_messages
+from probeflow.operators.records import record_results
 from probeflow.plans import jobs
 from probeflow.sources import tables
 from probeflow.sources.tables import SIGNAL_RECORDS_SCHEMA
@@ -171,6 +173,24 @@ def test_record_streams_equal_batch_jobs(spark, sf001, odd):
             assert got == want
 
 
+@pytest.mark.parametrize("job", ["FILTER", "ANONYMIZATION"])
+def test_record_jobs_serialise_each_record_once(spark, sf0001, job):
+    results = record_results(tables.signal_records(spark, sf0001), job, values=["970000000001"])
+    plan = results._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("get_json_object(") == 1
+
+
+def test_odd_records_of_the_masking_stream(spark, scratch):
+    user = {"KeyIds": {"ServedUser": "<priv1>sip:990000000123@ims"}}
+    rows = [_record(0, 0, **user), _record(0, 0, **user), (1, 0, None, _record(1, 0, **user)[3], T0), (2, 0, None, None, T0), (3, 0, "k", "", T0), _record(4, 0)]
+    _add_file(spark, f"{scratch}/src", rows)
+    paths = streams.StreamPaths.under(f"{scratch}/job")
+    streams.run_to_end(streams.start_job(spark, "ANONYMIZATION", tables.signal_records_stream(spark, f"{scratch}/src"), paths))
+    assert sorted((row.msg_offset, row.msg_key) for row in spark.read.parquet(paths.output).collect()) == [(0, "k"), (1, None)]
+    rejected = {(row.msg_offset, row.reason) for row in spark.read.parquet(paths.quarantine).collect()}
+    assert rejected == {(2, "invalid_json"), (3, "invalid_json"), (4, "missing_served_user")}
+
+
 def test_mean_duration_survives_extreme_durations(spark, scratch):
     source, paths = f"{scratch}/src", streams.StreamPaths.under(f"{scratch}/job")
     extreme = {"StartTime": 0, "EndTime": 9 * 10**18}
