anonymize_records_job: read one header field and mark only the numbers that need it

Symptom: Masking took far more CPU than one parse and one rewrite of each record.
Evidence: The plan worked out the type and value of ten header fields where masking uses one, and a row made that way can't drop the others later. Writing the record as compact JSON put a mark on every number and took it off again, though plain integers come through a parse unchanged.
Fix: decode_messages takes the columns that a job reads, and masking asks for the subscriber only. compact_json marks numbers only in records with one that a parse may rewrite. The other jobs that publish records share compact_json.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 995 -> 677 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 80 -> 64 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 4815 -> 3019 s, shuffle 4.87 -> 4.87 GB, spill 3.51 -> 3.51 GB, read 2.49 -> 2.49 GB, longest task 154 -> 96 s, peak JVM execution memory of a task 1091 -> 1091 MB; with hot keys, at 1 GB of input CPU 845 -> 661 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -311,4 +311,7 @@ def compact_json(payload: Column) -> Column:
     NULL when the text is not JSON. (A string that is itself U+0001 and a number
     would lose its quotes; no record field holds control characters.)
     """
-    return F.regexp_replace(F.get_json_object(mark_numbers(payload), "$"), r'"\\u0001(-?[0-9][^"]*)"|^\x01', "$1")
+    # a record that is itself a number has nothing before it that shows where the number begins
+    marked = F.when(payload.rlike(r"^\s*-?[0-9]"), mark_numbers(payload)).otherwise(mark_rewritten_numbers(payload))
+    written = F.regexp_replace(F.get_json_object(marked, "$"), r"^\x01", "")
+    return F.regexp_replace(written, r'"\\u0001(-?[0-9][^"]*)"', "$1")

@@ -73,8 +73,10 @@ FIELDS = [
 OBJECT_PATHS = {"Cause", "Cause.SubCause"}
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset", "msg_ts")) -> DataFrame:
-    """Decode the ``payload`` of each message into :data:`DECODED_COLUMNS`.
+def decode_messages(
+    messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset", "msg_ts"), columns: list[str] = DECODED_COLUMNS
+) -> DataFrame:
+    """Decode the ``payload`` of each message into ``columns``, all of :data:`DECODED_COLUMNS` or those that a job reads.
 
     Keeps the envelope columns in ``keep``. Three parses per message: the
     record (validity and the header's text), then the small header text
@@ -117,7 +119,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partiti
     def long(n: str) -> Column:
         return long_by_type(F.col(f"_{n}_raw"), jt(n))
 
-    return materialize(df, keep, [
+    decoded = [
         F.col("valid_json"),
         jt("event_id").alias("event_type_type"),
         text("event_id").alias("event_type"),
@@ -139,7 +141,9 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partiti
         text("sub_error").alias("sub_error"),
         jt("user").alias("served_user_type"),
         text("user").alias("served_user"),
-    ])
+    ]
+    # columns left out here are not computed at all: nothing after this step can drop them from the row
+    return materialize(df, keep, [value for name, value in zip(DECODED_COLUMNS, decoded, strict=True) if name in columns])
 
 
 def present(type_col: str) -> Column:

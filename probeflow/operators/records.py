@@ -128,7 +128,7 @@ def filter_flag_on_decoded(records: DataFrame, pointer: str, values: list[str])
 
 def with_masking_token(records: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``valid_json``, ``token`` (subscriber number, NULL when unusable) and ``bad_reason``."""
-    decoded = decode_messages(records, tuple(keep))
+    decoded = decode_messages(records, tuple(keep), ["valid_json", "served_user_type", "served_user"])
     return decoded.select(
         *keep,
         "valid_json",

@@ -299,6 +299,20 @@ def test_numbers_keep_their_text_in_published_records(spark):
     assert text == '{"a":1.50,"b":[1e3,-0.0,970000000001.0],"c":"7.10 \\" 8"}'
 
 
+def test_compact_json_of_odd_records(spark):
+    from probeflow.functions.json_fields import compact_json
+
+    # made-up records: each with the text it is published as
+    long = "9" * 600
+    cases = {
+        " 1.50": "1.50", "-0": "-0", '[ 1, -0 ,2.0 ]': "[1,-0,2.0]", '{"a" :\n 7, "b": "x: 1.5"}': '{"a":7,"b":"x: 1.5"}',
+        '{"a": 123456789012345678901234567890}': '{"a":123456789012345678901234567890}', '{"a": %s}' % long: '{"a":%s}' % long,
+        '{"a": 1, "a": 2}': '{"a":1,"a":2}', "null": "null", " [ ] ": "[]", '"text"': "text", "": None, "{": None,
+    }
+    rows = envelope(spark, [*cases, None]).select("msg_offset", compact_json(F.col("payload")).alias("p")).orderBy("msg_offset").collect()
+    assert [row["p"] for row in rows] == [*cases.values(), None]
+
+
 def test_masking_reaches_numbers(spark):
     user = "<priv1>sip:970000000001@ims.example.org</priv1>"
     doc = '{"eventRecordHeader":{"KeyIds":{"ServedUser":"%s"}},"n":970000000001.0}' % user
