@@ -332,3 +332,19 @@ def test_integer_reads(spark):
 def test_pointer_into_a_top_level_array(spark):
     (row,) = with_pointer_field(envelope(spark, ['[{"a":2.50}]']), ["msg_offset"], "/0/a").collect()
     assert (row["valid_json"], row["pointer_text"]) == (True, "2.50")
+
+
+def test_numbers_at_a_pointer_keep_their_text(spark):
+    # made-up numbers around the limits of what a variant keeps as written
+    numbers = ["1", "-0", "1.50", "9223372036854775807", "9223372036854775808", "1" * 38, "1" * 39, "1" * 1001]
+    docs = ['{"a": %s}' % n for n in numbers]
+    rows = with_pointer_field(envelope(spark, [*docs, "2" * 1001, None]), ["msg_offset"], "/a").orderBy("msg_offset").collect()
+    assert [(r["valid_json"], r["pointer_text"]) for r in rows] == [*[(True, n) for n in numbers], (True, ""), (False, None)]
+
+
+def test_plain_integers_are_not_marked(spark):
+    from probeflow.functions.json_fields import _REWRITTEN_IN_VARIANT, mark_rewritten_values
+
+    docs = ['{"a": 12, "b": [970000000001, -3]}', '{"a": 12.0}', " 7"]
+    found = envelope(spark, docs).select("msg_offset", mark_rewritten_values(F.col("payload"), _REWRITTEN_IN_VARIANT).alias("p"))
+    assert [row["p"] for row in found.orderBy("msg_offset").collect()] == [docs[0], '{"a": "\\u000112.0"}', ' "\\u00017"']
